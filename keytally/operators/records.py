@@ -28,8 +28,11 @@ def checked_fields(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                    delimiter: str = ",") -> DataFrame:
     """Add ``fields``; any line with fewer than ``min_fields`` fields fails the job."""
     where = F.col("file_path") if "file_path" in lines.columns else None
-    fields = require_width(split_fields(F.col("value"), delimiter), min_fields, where)
-    return lines.withColumn("fields", fields)
+    # Split in its own projection: the check reads the array twice (its size
+    # and the array itself), and Catalyst keeps a non-trivial expression that
+    # is read twice in the projection below rather than computing it twice.
+    split = lines.withColumn("fields", split_fields(F.col("value"), delimiter))
+    return split.withColumn("fields", require_width(F.col("fields"), min_fields, where))
 
 
 def keyed_lines(lines: DataFrame, positions: Sequence[int] = DEFAULT_POSITIONS,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import key_from_fields, require_width, split_fields
+from keytally.functions.fields import key_from_fields, split_fields
 from keytally.functions.utf8 import count_invalid_bytes, is_valid, raw_bytes
 from keytally.operators.counting import (
     count_by_key,
@@ -23,7 +23,13 @@ from keytally.operators.counting import (
     top_k,
     width_histogram,
 )
-from keytally.operators.records import DEFAULT_POSITIONS, RECORD_WIDTH, keyed_lines, split_records
+from keytally.operators.records import (
+    DEFAULT_POSITIONS,
+    RECORD_WIDTH,
+    checked_fields,
+    keyed_lines,
+    split_records,
+)
 from keytally.plans.counts import field_pair_counts
 from keytally.sources.text import read_lines, read_numbered_lines
 
@@ -41,8 +47,7 @@ def line_fields(spark: SparkSession, input_path: str, delimiter: str = ",") -> D
 
 def _checked(spark: SparkSession, input_path: str, min_fields: int) -> DataFrame:
     lines = read_numbered_lines(spark, input_path)
-    fields = require_width(split_fields("value"), min_fields, F.col("file_path"))
-    return lines.select("file_path", "line_no", fields.alias("fields"))
+    return checked_fields(lines, min_fields).select("file_path", "line_no", "fields")
 
 
 def checked_widths(spark: SparkSession, input_path: str,
@@ -103,8 +108,7 @@ def empty_fields(spark: SparkSession, input_path: str,
                  min_fields: int = RECORD_WIDTH) -> DataFrame:
     """``position, n_empty, n_lines`` for the required positions of checked lines."""
     lines = read_lines(spark, input_path)
-    records = lines.select(require_width(split_fields("value"), min_fields,
-                                         F.col("file_path")).alias("fields"))
+    records = checked_fields(lines, min_fields).select("fields")
     return empty_field_profile(records, list(range(min_fields)))
 
 
@@ -133,8 +137,7 @@ def distinct_lines(spark: SparkSession, input_path: str) -> DataFrame:
 def collisions(spark: SparkSession, input_path: str) -> DataFrame:
     """``key, n_pairs, cnt`` for keys produced by more than one (f6, f7) pair."""
     lines = read_lines(spark, input_path)
-    fields = require_width(split_fields("value"), RECORD_WIDTH, F.col("file_path"))
-    pairs = lines.select(fields.alias("fields")).select(
+    pairs = checked_fields(lines, RECORD_WIDTH).select(
         F.col("fields").getItem(6).alias("f6"), F.col("fields").getItem(7).alias("f7"))
     pairs = pairs.withColumn("key", F.concat("f6", F.lit("*"), "f7"))
     return key_collisions(pairs).orderBy("key")

@@ -77,7 +77,15 @@ def _scan(spark: SparkSession, path: str, pattern: str | None) -> DataFrame:
 
 
 def _visible(rel: Column, path_filter: Column | None) -> Column:
-    cond = ~rel.rlike(HIDDEN_COMPONENT)
+    """Not hidden (and passing ``path_filter``).
+
+    Spark applies this at listing time, then again on every row; the cheap
+    substring test keeps the per-row cost low: only a file URI holding "/_" or
+    "/." needs its relative path decoded and tested.
+    """
+    uri = F.col("_metadata.file_path")
+    suspicious = uri.contains("/_") | uri.contains("/.")
+    cond = F.when(suspicious, ~rel.rlike(HIDDEN_COMPONENT)).otherwise(F.lit(True))
     return cond if path_filter is None else cond & path_filter
 
 
