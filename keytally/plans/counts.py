@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.errors import reraise_job_errors
 from keytally.operators.counting import count_by_key, sum_by_key
 from keytally.operators.records import DEFAULT_POSITIONS, RECORD_WIDTH, keyed_lines
 from keytally.sinks.kv_text import read_kv_text, write_kv_text
@@ -133,13 +132,3 @@ def count_quarantined(spark: SparkSession, input_path: str, output_path: str,
     counts = count_by_key(keyed_lines(good, min_fields=min_fields))
     return _finish(spark, counts, output_path, "cnt")
 
-
-def run_count_job(spark: SparkSession, input_path: str, output_path: str, **options) -> int:
-    """Command-line style run: 0 when the counts were written, 1 on a job failure."""
-    try:
-        with reraise_job_errors():
-            count_field_pairs(spark, input_path, output_path, **options)
-    except Exception as exc:  # reported to the caller as an exit code
-        print(f"count job failed: {exc}")
-        return 1
-    return 0
