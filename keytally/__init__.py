@@ -17,6 +17,6 @@ Subpackages:
 - ``streaming``: the same jobs kept up to date as files arrive.
 """
 
-from keytally.errors import MalformedResultLineError, ShortRecordError
+from keytally.errors import MalformedResultLineError, OutputExistsError, ShortRecordError
 
-__all__ = ["MalformedResultLineError", "ShortRecordError"]
+__all__ = ["MalformedResultLineError", "OutputExistsError", "ShortRecordError"]

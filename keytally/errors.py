@@ -15,6 +15,10 @@ class ShortRecordError(RuntimeError):
     """A read line has fewer fields than the record format requires."""
 
 
+class OutputExistsError(FileExistsError):
+    """The output folder already exists; it is left untouched."""
+
+
 class MalformedResultLineError(RuntimeError):
     """A ``key<TAB>count`` result line has no tab or a count that is not digits."""
 

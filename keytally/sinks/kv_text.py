@@ -13,10 +13,11 @@ An existing output folder is refused and left untouched (Spark's
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.errors import reraise_job_errors
+from keytally.errors import OutputExistsError, reraise_job_errors
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import read_lines
 
@@ -29,12 +30,33 @@ def kv_lines(df: DataFrame, key: str = "key", value: str = "cnt") -> DataFrame:
 
 def write_kv_text(df: DataFrame, path: str, key: str = "key", value: str = "cnt",
                   single_file: bool = False) -> None:
-    """Sort by key bytes and write ``key<TAB>value`` lines to a new folder."""
+    """Sort by key bytes and write ``key<TAB>value`` lines to a new folder.
+
+    With ``single_file`` the range-partitioned sort runs first on all tasks and
+    is kept; one writer task then streams the sorted partitions in order.
+    Coalescing the sort directly would run every partition's sort inside that
+    one task.
+    """
     ordered = df.orderBy(F.col(key).asc())
-    if single_file:
-        ordered = ordered.coalesce(1)
     with reraise_job_errors():
-        kv_lines(ordered, key, value).write.mode("errorifexists").text(path)
+        if not single_file:
+            kv_lines(ordered, key, value).write.mode("errorifexists").text(path)
+            return
+        _refuse_existing(df, path)
+        lines = kv_lines(ordered, key, value).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lines.count()
+            lines.coalesce(1).write.mode("errorifexists").text(path)
+        finally:
+            lines.unpersist()
+
+
+def _refuse_existing(df: DataFrame, path: str) -> None:
+    """Fail before any work when the output folder exists, as the writer would."""
+    from keytally.fs import exists
+
+    if exists(df.sparkSession, path):
+        raise OutputExistsError(f"PATH_ALREADY_EXISTS: output folder {path} already exists")
 
 
 def read_kv_text(spark: SparkSession, path: str, value: str = "cnt") -> DataFrame:

@@ -32,6 +32,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -174,9 +175,15 @@ def _split_offsets(spark: SparkSession, path: str, pattern: str | None, path_fil
     offsets = (splits.select("_uri", "_start",
                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
                .where(F.col("_start") > 0))
-    if offsets.isEmpty():
+    # One row per later split of a big file: small, but computed from a scan,
+    # so it is kept for the count and the join (recomputed from lineage if an
+    # executor holding it is lost).
+    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    n_offsets = offsets.count()
+    if n_offsets == 0:
+        offsets.unpersist()
         return None
-    if offsets.count() <= _MAX_BROADCAST_OFFSETS:
+    if n_offsets <= _MAX_BROADCAST_OFFSETS:
         return F.broadcast(offsets)
     return offsets
 

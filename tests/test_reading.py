@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
+from keytally.errors import OutputExistsError
 from keytally.plans.counts import count_field_pairs, sum_field_pairs
 from keytally.plans.profiles import invalid_utf8_lines, scan_lines, short_records
 from keytally.sources.text import read_numbered_lines
@@ -48,12 +49,13 @@ def test_missing_input_fails(spark, tmp_path):
         count_field_pairs(spark, str(tmp_path / "nope"), str(tmp_path / "out"))
 
 
-def test_existing_output_is_refused_and_untouched(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_existing_output_is_refused_and_untouched(spark, tmp_path, single_file):
     write_file(tmp_path / "in" / "a.csv", LINE)
     out = tmp_path / "out"
     write_file(out / "keep.txt", b"precious\n")
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        count_field_pairs(spark, str(tmp_path / "in"), str(out))
+    with pytest.raises((AnalysisException, OutputExistsError), match="PATH_ALREADY_EXISTS"):
+        count_field_pairs(spark, str(tmp_path / "in"), str(out), single_file=single_file)
     assert sorted(p.name for p in out.iterdir()) == ["keep.txt"]
     assert (out / "keep.txt").read_bytes() == b"precious\n"
 
