@@ -141,14 +141,20 @@ def upsert_day(spark: SparkSession, input_path: str, table_path: str, day: dt.da
 
     The table is Parquet partitioned by day; dynamic partition overwrite swaps
     the day's partition at commit, so other days are untouched and a failed
-    recount leaves the table as it was.
+    recount leaves the table as it was. Each day partition also holds one
+    marker row (NULL key, count 0) recording that the day was counted, so the
+    partition is replaced even when the recount finds no lines at all.
     """
-    replace_partitions(count_day(spark, input_path, day), table_path, "day")
+    counts = count_day(spark, input_path, day)
+    marker = spark.range(1).select(F.lit(day).alias("day"), F.lit(None).cast("string").alias("key"),
+                                   F.lit(0).cast("bigint").alias("cnt"))
+    replace_partitions(counts.unionByName(marker), table_path, "day")
 
 
 def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
-        F.col("day").cast("date").alias("day"), "key", "cnt").orderBy("day", "key")
+    """``day, key, cnt`` of a table written by ``upsert_day`` (marker rows left out)."""
+    return (spark.read.parquet(table_path).where(F.col("key").isNotNull())
+            .select(F.col("day").cast("date").alias("day"), "key", "cnt").orderBy("day", "key"))
 
 
 def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
