@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keytally.operators.counting import count_by_key, sum_by_key
 from keytally.operators.records import DEFAULT_POSITIONS, RECORD_WIDTH, keyed_lines
-from keytally.sinks.kv_text import read_kv_text, write_kv_text
+from keytally.sinks.kv_text import write_kv_text
 from keytally.sinks.tables import write_table
 from keytally.sources.text import read_lines
 
@@ -55,8 +55,7 @@ def _finish(spark: SparkSession, result: DataFrame, output_path: str | None,
             value: str, single_file: bool = False) -> DataFrame:
     if output_path is None:
         return result.orderBy("key")
-    write_kv_text(result, output_path, value=value, single_file=single_file)
-    return read_kv_text(spark, output_path, value=value)
+    return write_kv_text(result, output_path, value=value, single_file=single_file)
 
 
 def count_field_pairs(spark: SparkSession, input_path: str, output_path: str | None = None,

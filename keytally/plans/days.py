@@ -75,12 +75,13 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     if output_path is not None:
         # Range-sorted by (day, key): each task writes a key-ordered run into
         # each day folder it covers, and part-file names follow task order.
-        ordered = good.orderBy("day", "key")
+        ordered = good.orderBy("day", "key").persist(StorageLevel.MEMORY_AND_DISK)
         lines = ordered.select(
             F.concat("key", F.lit("\t"), F.col("cnt").cast("string")).alias("value"), "day")
         with reraise_job_errors():
             lines.write.mode("errorifexists").partitionBy("day").text(output_path)
-        good = read_day_outputs(spark, output_path)
+        grouped.unpersist()
+        good = ordered
     else:
         good = good.orderBy("day", "key")
     return DayCounts(good, failed)

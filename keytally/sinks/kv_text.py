@@ -29,26 +29,32 @@ def kv_lines(df: DataFrame, key: str = "key", value: str = "cnt") -> DataFrame:
 
 
 def write_kv_text(df: DataFrame, path: str, key: str = "key", value: str = "cnt",
-                  single_file: bool = False) -> None:
-    """Sort by key bytes and write ``key<TAB>value`` lines to a new folder.
+                  single_file: bool = False) -> DataFrame:
+    """Sort by key bytes, write ``key<TAB>value`` lines to a new folder, return the rows.
 
-    With ``single_file`` the range-partitioned sort runs first on all tasks and
-    is kept; one writer task then streams the sorted partitions in order.
+    The sorted rows are kept (memory, spilling to disk) while they are
+    written, and returned: they are exactly what was written, in key order,
+    without reading the folder back. Unpersist the result when done with it.
+
+    With ``single_file`` the range-partitioned sort runs first on all tasks;
+    one writer task then streams the kept, sorted partitions in order.
     Coalescing the sort directly would run every partition's sort inside that
     one task.
     """
-    ordered = df.orderBy(F.col(key).asc())
     with reraise_job_errors():
-        if not single_file:
-            kv_lines(ordered, key, value).write.mode("errorifexists").text(path)
-            return
-        _refuse_existing(df, path)
-        lines = kv_lines(ordered, key, value).persist(StorageLevel.MEMORY_AND_DISK)
+        if single_file:
+            _refuse_existing(df, path)
+        ordered = df.orderBy(F.col(key).asc()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lines.count()
-            lines.coalesce(1).write.mode("errorifexists").text(path)
-        finally:
-            lines.unpersist()
+            if single_file:
+                ordered.count()
+                kv_lines(ordered.coalesce(1), key, value).write.mode("errorifexists").text(path)
+            else:
+                kv_lines(ordered, key, value).write.mode("errorifexists").text(path)
+        except BaseException:
+            ordered.unpersist()
+            raise
+    return ordered
 
 
 def _refuse_existing(df: DataFrame, path: str) -> None:
