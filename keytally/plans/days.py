@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from keytally.functions.fields import split_fields
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.plans.counts import keyed_records
 from keytally.plans.results import incremental_update
+from keytally.reuse import keep, release
 from keytally.sinks.tables import replace_partitions
 from keytally.sources.text import read_lines
 
@@ -28,7 +28,7 @@ DAY_FOLDER = r"^dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 def folder_day(rel: Column) -> Column:
     """The date of the ``dt=`` folder a relative path sits in, or NULL."""
-    return F.try_to_date(F.regexp_extract(rel, DAY_FOLDER, 1), "yyyy-MM-dd")
+    return F.when(rel.rlike(DAY_FOLDER), F.try_to_date(F.substring(rel, 4, 10)))
 
 
 def _in_day_folder(day: dt.date | None = None):
@@ -56,16 +56,16 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     ``key<TAB>cnt`` lines each, in key byte order.
     """
     lines = read_lines(spark, input_path, path_filter=_in_day_folder())
-    fields = split_fields("value")
-    n_fields = F.size(fields)
+    # The split is projected once; width and key are read from it.
+    split = lines.select(folder_day(F.col("file_path")).alias("day"),
+                         split_fields("value").alias("fields"))
+    n_fields = F.size("fields")
     key = F.when(n_fields >= min_fields,
-                 F.concat(fields.getItem(6), F.lit("*"), fields.getItem(7)))
-    grouped = (lines.select(folder_day(F.col("file_path")).alias("day"),
-                            key.alias("key"), n_fields.alias("n_fields"))
-               .where(F.col("day").isNotNull())
-               .groupBy("day", "key")
-               .agg(F.count(F.lit(1)).alias("cnt"), F.min("n_fields").alias("narrowest"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+                 F.concat(F.col("fields").getItem(6), F.lit("*"), F.col("fields").getItem(7)))
+    grouped = keep(split.select("day", key.alias("key"), n_fields.alias("n_fields"))
+                   .where(F.col("day").isNotNull())
+                   .groupBy("day", "key")
+                   .agg(F.count(F.lit(1)).alias("cnt"), F.min("n_fields").alias("narrowest")))
     failed = sorted(r["day"] for r in grouped.where(F.col("narrowest") < min_fields)
                     .select("day").distinct().collect())
     good = grouped.where(F.col("key").isNotNull())
@@ -75,12 +75,12 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     if output_path is not None:
         # Range-sorted by (day, key): each task writes a key-ordered run into
         # each day folder it covers, and part-file names follow task order.
-        ordered = good.orderBy("day", "key").persist(StorageLevel.MEMORY_AND_DISK)
+        ordered = keep(good.orderBy("day", "key"), tag=output_path)
         lines = ordered.select(
             F.concat("key", F.lit("\t"), F.col("cnt").cast("string")).alias("value"), "day")
         with reraise_job_errors():
             lines.write.mode("errorifexists").partitionBy("day").text(output_path)
-        grouped.unpersist()
+        release(grouped)
         good = ordered
     else:
         good = good.orderBy("day", "key")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from keytally.operators.sketches import (
     sketch_estimate,
 )
 from keytally.plans.counts import field_pair_counts, keyed_records
+from keytally.reuse import keep
 
 
 def approx_distinct_keys(spark: SparkSession, input_path: str,
@@ -67,9 +67,8 @@ def approx_heavy_hitters(spark: SparkSession, input_path: str, threshold: float
     candidates = frequent_candidates(keyed, capacity).withColumn("candidate", F.lit(True))
     # At most `capacity` candidate keys: a proven bound, safe to broadcast.
     tagged = keyed.join(F.broadcast(candidates), "key", "left")
-    grouped = (tagged.groupBy(F.when(F.col("candidate"), F.col("key")).alias("key"))
-               .agg(F.count(F.lit(1)).alias("cnt"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    grouped = keep(tagged.groupBy(F.when(F.col("candidate"), F.col("key")).alias("key"))
+                   .agg(F.count(F.lit(1)).alias("cnt")))
     n = total(grouped, "cnt")
     return (grouped.where(F.col("key").isNotNull() & (F.col("cnt") >= F.lit(threshold) * n))
             .select("key", F.col("cnt").alias("cnt_est"))

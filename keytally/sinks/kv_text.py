@@ -13,11 +13,11 @@ An existing output folder is refused and left untouched (Spark's
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.errors import OutputExistsError, reraise_job_errors
+from keytally.reuse import keep, release
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import read_lines
 
@@ -34,7 +34,8 @@ def write_kv_text(df: DataFrame, path: str, key: str = "key", value: str = "cnt"
 
     The sorted rows are kept (memory, spilling to disk) while they are
     written, and returned: they are exactly what was written, in key order,
-    without reading the folder back. Unpersist the result when done with it.
+    without reading the folder back. Pass the result to
+    ``keytally.reuse.release`` when done with it.
 
     With ``single_file`` the range-partitioned sort runs first on all tasks;
     one writer task then streams the kept, sorted partitions in order.
@@ -44,15 +45,14 @@ def write_kv_text(df: DataFrame, path: str, key: str = "key", value: str = "cnt"
     with reraise_job_errors():
         if single_file:
             _refuse_existing(df, path)
-        ordered = df.orderBy(F.col(key).asc()).persist(StorageLevel.MEMORY_AND_DISK)
+        ordered = keep(df.orderBy(F.col(key).asc()), tag=path, materialize=single_file)
         try:
             if single_file:
-                ordered.count()
                 kv_lines(ordered.coalesce(1), key, value).write.mode("errorifexists").text(path)
             else:
                 kv_lines(ordered, key, value).write.mode("errorifexists").text(path)
         except BaseException:
-            ordered.unpersist()
+            release(ordered)
             raise
     return ordered
 

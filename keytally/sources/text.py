@@ -32,12 +32,12 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from keytally.functions.utf8 import decoded
+from keytally.reuse import keep, release
 
 # A path component starting with '_' or '.' marks a hidden file or folder.
 HIDDEN_COMPONENT = r"(^|/)[_.]"
@@ -57,11 +57,42 @@ def root_path(path: str) -> str:
     return p.rstrip("/") or "/"
 
 
-def relative_path(uri: Column, root: str) -> Column:
-    """Path of a scanned file relative to ``root``, decoded from Spark's file URI."""
-    path_part = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+def qualified_root(spark: SparkSession, path: str) -> str | None:
+    """The folder's absolute path, percent-encoded as in the file URIs Spark reports."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        raw = str(hpath.getFileSystem(conf).makeQualified(hpath).toUri().getRawPath())
+    except Exception:
+        return None
+    return raw.rstrip("/") or None
+
+
+def _decode(encoded: Column) -> Column:
     # File URIs percent-encode reserved characters but keep '+' literal.
-    plain = F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(uri: Column, root: str, root_uri: str | None = None) -> Column:
+    """Path of a scanned file relative to ``root``, decoded from Spark's file URI.
+
+    ``root_uri`` is the folder's encoded absolute path (``qualified_root``):
+    the relative path is then the rest of the file URI after it, decoded only
+    when it holds a percent escape. Without it, the URI is decoded and the
+    root prefix removed.
+    """
+    if root_uri:
+        # Small on purpose: this expression is inlined wherever the path is
+        # used (filters, projections), and large generated code runs slowly.
+        # The encoded root path follows the scheme and authority in the URI.
+        prefix = root_uri + "/"
+        at = F.locate(prefix, uri)
+        encoded = F.when(at > 0, F.substring(uri, at + len(prefix), F.lit(1 << 30))
+                         ).otherwise(F.substring_index(uri, "/", -1))
+        return F.when(encoded.contains("%"), _decode(encoded)).otherwise(encoded)
+    path_part = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    plain = _decode(path_part)
     prefix = root if root.endswith("/") else root + "/"
     return F.when(
         plain.startswith(prefix),
@@ -101,7 +132,7 @@ def read_lines(spark: SparkSession, path: str, *, pattern: str | None = None,
     """
     root = root_path(path)
     df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root)
+    rel = relative_path(F.col("_metadata.file_path"), root, qualified_root(spark, path))
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     cols = [rel.alias("file_path"), decoded("value").alias("value")]
     if keep_raw:
@@ -155,7 +186,7 @@ def _bytes(value: str) -> int:
 
 
 def _split_offsets(spark: SparkSession, path: str, pattern: str | None, path_filter,
-                   root: str) -> DataFrame | None:
+                   root: str, root_uri: str | None) -> DataFrame | None:
     """Line counts of earlier splits, for splits that do not start a file.
 
     Only files larger than the never-split size are read here; the size filter
@@ -163,7 +194,7 @@ def _split_offsets(spark: SparkSession, path: str, pattern: str | None, path_fil
     split nothing is read and ``None`` is returned.
     """
     df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root)
+    rel = relative_path(F.col("_metadata.file_path"), root, root_uri)
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     cond = cond & (F.col("_metadata.file_size") > F.lit(_never_split_bytes(spark)))
     splits = (df.where(cond)
@@ -178,10 +209,10 @@ def _split_offsets(spark: SparkSession, path: str, pattern: str | None, path_fil
     # One row per later split of a big file: small, but computed from a scan,
     # so it is kept for the count and the join (recomputed from lineage if an
     # executor holding it is lost).
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = keep(offsets)
     n_offsets = offsets.count()
     if n_offsets == 0:
-        offsets.unpersist()
+        release(offsets)
         return None
     if n_offsets <= _MAX_BROADCAST_OFFSETS:
         return F.broadcast(offsets)
@@ -197,8 +228,9 @@ def read_numbered_lines(spark: SparkSession, path: str, *, pattern: str | None =
     filter is pushed below it and removes lines before they are counted.
     """
     root = root_path(path)
+    root_uri = qualified_root(spark, path)
     df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root)
+    rel = relative_path(F.col("_metadata.file_path"), root, root_uri)
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     index = _index_in_split.asNondeterministic()
     numbered = df.where(cond).select(
@@ -208,7 +240,7 @@ def read_numbered_lines(spark: SparkSession, path: str, *, pattern: str | None =
         index(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_idx"),
         F.col("value").alias("_raw"),
     )
-    offsets = _split_offsets(spark, path, pattern, path_filter, root)
+    offsets = _split_offsets(spark, path, pattern, path_filter, root, root_uri)
     if offsets is None:
         line_no = F.col("_idx") + 1
     else:
@@ -228,7 +260,7 @@ def list_files(spark: SparkSession, path: str, *, pattern: str | None = None,
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(path)
-    rel = relative_path(F.col("_metadata.file_path"), root)
+    rel = relative_path(F.col("_metadata.file_path"), root, qualified_root(spark, path))
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     return df.where(cond).select(rel.alias("file_path"), "length",
                                  F.col("modificationTime").alias("modified"))

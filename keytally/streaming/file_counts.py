@@ -30,7 +30,7 @@ from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.plans.days import folder_day
 from keytally.sources.results import parse_result_line
-from keytally.sources.text import HIDDEN_COMPONENT, relative_path, root_path
+from keytally.sources.text import HIDDEN_COMPONENT, qualified_root, relative_path, root_path
 from keytally.errors import MALFORMED_LINE_MARKER
 
 
@@ -41,7 +41,8 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     raw = reader.load(folder)
-    rel = relative_path(F.col("_metadata.file_path"), root_path(folder))
+    rel = relative_path(F.col("_metadata.file_path"), root_path(folder),
+                        qualified_root(spark, folder))
     return raw.select(rel.alias("file_path"),
                       F.col("_metadata.file_path").alias("_uri"),
                       F.col("_metadata.file_block_start").alias("_start"),

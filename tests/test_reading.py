@@ -149,3 +149,15 @@ def test_invalid_utf8_lines_count_bad_bytes(spark, tmp_path):
                b"ok\xef\xbf\xbd\n" + b"a\xffb\xfe\n" + b"plain\n" + b"\xc0\x80x\n")
     rows = sorted(tuple(r) for r in invalid_utf8_lines(spark, str(tmp_path / "in")).collect())
     assert rows == [("f.csv", 2, 2, "a�b�"), ("f.csv", 4, 2, "��x")]
+
+
+def test_counting_again_sees_changed_files(spark, tmp_path):
+    """Rows kept for one run are never served to a later run over changed files."""
+    write_file(tmp_path / "in" / "a.csv", LINE)
+    first = count_field_pairs(spark, str(tmp_path / "in"), str(tmp_path / "out1")).collect()
+    write_file(tmp_path / "in" / "b.csv", LINE + P + b"c,d\n")
+    second = count_field_pairs(spark, str(tmp_path / "in"), str(tmp_path / "out2")).collect()
+    assert _counts(first) == {"a*b": 1}
+    assert _counts(second) == {"a*b": 2, "c*d": 1}
+    again = count_field_pairs(spark, str(tmp_path / "in")).collect()
+    assert _counts(again) == {"a*b": 2, "c*d": 1}
