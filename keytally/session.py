@@ -10,8 +10,6 @@ local runs and tests. The settings that matter for the jobs:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +39,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     jsc_dir = spark.sparkContext.getCheckpointDir()
     return jsc_dir or None
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when unset."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
