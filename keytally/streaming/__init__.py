@@ -1,21 +1,22 @@
 """Streaming versions of the count jobs over watched folders."""
 
+from keytally.streaming.day_versions import read_day_counts, start_day_counts
 from keytally.streaming.file_counts import (
     read_latest_snapshot,
     read_quarantine,
     start_feed_quarantine,
     start_field_pair_counts,
-    start_field_pair_counts_by_day,
     start_merged_results,
     watch_lines,
 )
 
 __all__ = [
+    "read_day_counts",
     "read_latest_snapshot",
     "read_quarantine",
     "start_feed_quarantine",
     "start_field_pair_counts",
-    "start_field_pair_counts_by_day",
+    "start_day_counts",
     "start_merged_results",
     "watch_lines",
 ]

@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from keytally.functions.fields import split_fields
 from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
-from keytally.plans.days import folder_day
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import HIDDEN_COMPONENT, qualified_root, relative_path, root_path
 from keytally.errors import MALFORMED_LINE_MARKER
@@ -88,18 +87,6 @@ def start_field_pair_counts(spark: SparkSession, folder: str, snapshot_path: str
     return _start(counts, snapshot_path, checkpoint_path, name)
 
 
-def start_field_pair_counts_by_day(spark: SparkSession, folder: str, snapshot_path: str,
-                                   checkpoint_path: str, files_per_batch: int | None = None,
-                                   name: str | None = None) -> StreamingQuery:
-    """Running ``day, key, cnt`` per ``dt=`` folder; late files update their own day."""
-    lines = watch_lines(spark, folder, files_per_batch)
-    lines = lines.withColumn("day", folder_day(F.col("file_path"))).where(
-        F.col("day").isNotNull())
-    counts = (keyed_lines(lines, keep=("day",)).groupBy("day", "key")
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    return _start(counts, snapshot_path, checkpoint_path, name)
-
-
 def start_merged_results(spark: SparkSession, folder: str, snapshot_path: str,
                          checkpoint_path: str, files_per_batch: int | None = None,
                          name: str | None = None) -> StreamingQuery:

@@ -8,11 +8,12 @@ from keytally.plans.counts import count_field_pairs
 from keytally.plans.days import count_field_pairs_by_day
 from keytally.plans.profiles import short_records
 from keytally.streaming import (
+    read_day_counts,
     read_latest_snapshot,
     read_quarantine,
     start_feed_quarantine,
+    start_day_counts,
     start_field_pair_counts,
-    start_field_pair_counts_by_day,
 )
 from tests.conftest import write_file
 
@@ -72,10 +73,10 @@ def test_stream_counts_equal_batch_counts_after_restarts(spark, tmp_path):
 def test_stream_by_day_counts_late_files_in_their_day(spark, tmp_path):
     watched = str(tmp_path / "watched")
     os.makedirs(watched)
-    snaps, ckpt = str(tmp_path / "snaps"), str(tmp_path / "ckpt")
-    _run_with_restarts(lambda: [start_field_pair_counts_by_day(spark, watched, snaps, ckpt)],
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _run_with_restarts(lambda: [start_day_counts(spark, watched, table, ckpt, files_per_batch=1)],
                        watched)
-    got = [tuple(r) for r in read_latest_snapshot(spark, snaps, ("day", "key")).collect()]
+    got = [tuple(r) for r in read_day_counts(spark, table).collect()]
     expected = [tuple(r) for r in count_field_pairs_by_day(spark, _everything(tmp_path)).collect()]
     assert got == expected
 
