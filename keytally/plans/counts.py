@@ -122,8 +122,14 @@ def count_quarantined(spark: SparkSession, input_path: str, output_path: str,
     the counts are written as ``key<TAB>cnt``. Two scans: the quarantine needs
     line numbers, the counts do not.
     """
+    from keytally.errors import OutputExistsError
+    from keytally.fs import exists
     from keytally.plans.profiles import short_records
 
+    # Both outputs are refused before either is written.
+    for path in (output_path, quarantine_path):
+        if exists(spark, path):
+            raise OutputExistsError(f"PATH_ALREADY_EXISTS: output folder {path} already exists")
     write_table(short_records(spark, input_path, min_fields=min_fields), quarantine_path)
     lines = read_lines(spark, input_path)
     n_fields = F.size(F.split(F.col("value"), ",", -1))

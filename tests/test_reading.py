@@ -161,3 +161,18 @@ def test_counting_again_sees_changed_files(spark, tmp_path):
     assert _counts(second) == {"a*b": 2, "c*d": 1}
     again = count_field_pairs(spark, str(tmp_path / "in")).collect()
     assert _counts(again) == {"a*b": 2, "c*d": 1}
+
+
+def test_quarantine_counts_good_lines_and_keeps_short_ones(spark, tmp_path):
+    from keytally.plans.counts import count_quarantined
+
+    write_file(tmp_path / "in" / "feed.csv", b"\xef\xbb\xbf" + LINE + b"\r\n1,2,3\r\n" + LINE)
+    rows = count_quarantined(spark, str(tmp_path / "in"), str(tmp_path / "out"),
+                             str(tmp_path / "q")).collect()
+    assert _counts(rows) == {"a*b": 2}
+    quarantined = [tuple(r) for r in spark.read.parquet(str(tmp_path / "q")).collect()]
+    assert sorted(quarantined) == [("feed.csv", 2, 1, ""), ("feed.csv", 3, 3, "1,2,3")]
+    # An existing quarantine refuses the run before anything is written.
+    with pytest.raises(OutputExistsError):
+        count_quarantined(spark, str(tmp_path / "in"), str(tmp_path / "out2"), str(tmp_path / "q"))
+    assert not (tmp_path / "out2").exists()
