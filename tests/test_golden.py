@@ -14,6 +14,7 @@ from tests.conftest import output_bytes, write_file
 
 P = b"0,1,2,3,4,5,"
 
+# All inputs are made up for the tests; some hold deliberately invalid UTF-8.
 CASES = {
     "basic": (P + b"pen,red\n" + P + b"ink,blue\n" + P + b"pen,red\n" + P + b"pen,blue\n",
               b"ink*blue\t1\npen*blue\t1\npen*red\t2\n"),

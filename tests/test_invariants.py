@@ -11,7 +11,7 @@ from keytally.plans.counts import count_field_pairs, sum_field_pairs
 from keytally.plans.results import merge_count_outputs
 from tests.conftest import write_file
 
-# Field values include the awkward cases: empty, spaces, a star, a tab,
+# Made-up field values for the test, including the awkward cases: empty, spaces, a star, a tab,
 # full-width letters, quotes and a stray invalid byte.
 VALUES = [b"", b"a", b"A", b" a", b"a*b", b"b*", b"x\ty", "Ｐ1".encode(), b'"q', b"\\",
           b"\xff", b"10", b"2"]

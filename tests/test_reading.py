@@ -101,7 +101,7 @@ def _random_files(seed: int, n_files: int, n_lines: int) -> dict[str, bytes]:
         for i in range(rng.randint(1, n_lines)):
             body = f"{f},{i},x,{rng.randint(-5, 5)},y,z,P{rng.randint(0, 30)},buy".encode()
             if rng.random() < 0.05:
-                body += b",\xff"
+                body += b",\xff"  # a deliberately invalid byte, made up for the test
             chunks.append(body + rng.choice([b"\n", b"\r\n", b"\r"]))
         if rng.random() < 0.5:
             chunks[-1] = chunks[-1].rstrip(b"\r\n")
@@ -145,6 +145,7 @@ def test_short_records_listed_with_positions(spark, tmp_path):
 
 
 def test_invalid_utf8_lines_count_bad_bytes(spark, tmp_path):
+    # Made-up lines with deliberately invalid bytes (stray, overlong).
     write_file(tmp_path / "in" / "f.csv",
                b"ok\xef\xbf\xbd\n" + b"a\xffb\xfe\n" + b"plain\n" + b"\xc0\x80x\n")
     rows = sorted(tuple(r) for r in invalid_utf8_lines(spark, str(tmp_path / "in")).collect())
