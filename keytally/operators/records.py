@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import key_from_fields, min_width, require_width, split_fields
+from keytally.functions.fields import (
+    key_from_fields,
+    min_width,
+    parse_weight,
+    require_width,
+    split_fields,
+)
 
 DEFAULT_POSITIONS = (6, 7)
 RECORD_WIDTH = 8
@@ -44,8 +50,6 @@ def keyed_lines(lines: DataFrame, positions: Sequence[int] = DEFAULT_POSITIONS,
     The width required is ``max(positions) + 1``, raised to ``min_fields`` when
     the record format demands more; a shorter line fails the job.
     """
-    from keytally.functions.fields import parse_weight
-
     width = min_width(list(positions) + ([weight_position] if weight_position is not None else []),
                       min_fields)
     checked = checked_fields(lines, width, delimiter)

@@ -20,8 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.errors import OutputExistsError
+from keytally.fs import exists
 from keytally.operators.counting import count_by_key, sum_by_key
 from keytally.operators.records import DEFAULT_POSITIONS, RECORD_WIDTH, keyed_lines
+from keytally.plans.lines import short_records
 from keytally.sinks.kv_text import write_kv_text
 from keytally.sinks.tables import write_table
 from keytally.sources.text import read_lines
@@ -122,10 +125,6 @@ def count_quarantined(spark: SparkSession, input_path: str, output_path: str,
     the counts are written as ``key<TAB>cnt``. Two scans: the quarantine needs
     line numbers, the counts do not.
     """
-    from keytally.errors import OutputExistsError
-    from keytally.fs import exists
-    from keytally.plans.profiles import short_records
-
     # Both outputs are refused before either is written.
     for path in (output_path, quarantine_path):
         if exists(spark, path):

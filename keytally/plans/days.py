@@ -20,8 +20,10 @@ from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.plans.counts import keyed_records
 from keytally.plans.results import incremental_update
 from keytally.reuse import keep, release
+from keytally.sinks.kv_text import read_kv_text
 from keytally.sinks.tables import replace_partitions
-from keytally.sources.text import read_lines
+from keytally.sources.results import parse_result_line
+from keytally.sources.text import list_files, read_lines
 
 DAY_FOLDER = r"^dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -89,8 +91,6 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
 
 def read_day_outputs(spark: SparkSession, path: str) -> DataFrame:
     """Read ``day=YYYY-MM-DD`` folders of ``key<TAB>cnt`` lines as ``day, key, cnt``."""
-    from keytally.sources.results import parse_result_line
-
     lines = read_lines(spark, path)
     parsed = parse_result_line(F.col("value"))
     day = F.to_date(F.regexp_extract("file_path", r"(?:^|/)day=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
@@ -160,8 +160,6 @@ def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
     """Dates of the ``dt=`` folders holding visible files, ascending (listing only)."""
-    from keytally.sources.text import list_files
-
     files = list_files(spark, input_path, path_filter=_in_day_folder())
     days = files.select(folder_day(F.col("file_path")).alias("day")).where(
         F.col("day").isNotNull()).distinct()
@@ -183,8 +181,6 @@ def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -
             incremental_update(spark, previous, input_path, target,
                                path_filter=_in_day_folder(day))
         previous = target
-    from keytally.sinks.kv_text import read_kv_text
-
     if previous is None:
         return spark.createDataFrame([], "key string, cnt bigint")
     return read_kv_text(spark, previous)

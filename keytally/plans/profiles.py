@@ -1,19 +1,14 @@
-"""Inspection jobs: what the lines look like before and around the count.
+"""Profiles of a record folder: single aggregations over the checked records.
 
-The per-line views (``scan_lines`` .. ``line_keys``) keep each line's file and
-1-based position, so a problem can be traced back to its source. The profiles
-are single aggregations over the same checked records the count job uses.
+Widths, empty fields, frequent and top keys, per-key distinct lines and key
+collisions, each computed with the count job's reading and validation rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import key_from_fields, split_fields
-from keytally.functions.utf8 import count_invalid_bytes, is_valid, raw_bytes
 from keytally.operators.counting import (
     count_by_key,
     distinct_lines_per_key,
@@ -23,80 +18,9 @@ from keytally.operators.counting import (
     top_k,
     width_histogram,
 )
-from keytally.operators.records import (
-    DEFAULT_POSITIONS,
-    RECORD_WIDTH,
-    checked_fields,
-    keyed_lines,
-    split_records,
-)
+from keytally.operators.records import RECORD_WIDTH, checked_fields, keyed_lines, split_records
 from keytally.plans.counts import field_pair_counts
-from keytally.sources.text import read_lines, read_numbered_lines
-
-
-def scan_lines(spark: SparkSession, input_path: str, pattern: str | None = None) -> DataFrame:
-    """``file_path, line_no, value``: every read line, as the count job sees it."""
-    return read_numbered_lines(spark, input_path, pattern=pattern)
-
-
-def line_fields(spark: SparkSession, input_path: str, delimiter: str = ",") -> DataFrame:
-    """``file_path, line_no, n_fields, fields``: each line split at every delimiter."""
-    lines = read_numbered_lines(spark, input_path)
-    return split_records(lines, delimiter).select("file_path", "line_no", "n_fields", "fields")
-
-
-def _checked(spark: SparkSession, input_path: str, min_fields: int) -> DataFrame:
-    lines = read_numbered_lines(spark, input_path)
-    return checked_fields(lines, min_fields).select("file_path", "line_no", "fields")
-
-
-def checked_widths(spark: SparkSession, input_path: str,
-                   min_fields: int = RECORD_WIDTH) -> DataFrame:
-    """``file_path, line_no, n_fields``; any line narrower than ``min_fields`` fails the job."""
-    return _checked(spark, input_path, min_fields).select(
-        "file_path", "line_no", F.size("fields").cast("int").alias("n_fields"))
-
-
-def projected_fields(spark: SparkSession, input_path: str,
-                     positions: Sequence[int] = DEFAULT_POSITIONS) -> DataFrame:
-    """``file_path, line_no, f<p>...``: the chosen fields of every checked line."""
-    checked = _checked(spark, input_path, max(RECORD_WIDTH, max(positions) + 1))
-    return checked.select("file_path", "line_no",
-                          *[F.col("fields").getItem(p).alias(f"f{p}") for p in positions])
-
-
-def line_keys(spark: SparkSession, input_path: str, positions: Sequence[int] = DEFAULT_POSITIONS,
-              separator: str = "*") -> DataFrame:
-    """``file_path, line_no, key`` of every checked line."""
-    checked = _checked(spark, input_path, max(RECORD_WIDTH, max(positions) + 1))
-    return checked.select("file_path", "line_no",
-                          key_from_fields("fields", positions, separator).alias("key"))
-
-
-def short_records(spark: SparkSession, input_path: str,
-                  min_fields: int = RECORD_WIDTH) -> DataFrame:
-    """Every line narrower than ``min_fields``: ``file_path, line_no, n_fields, line``.
-
-    Never fails; empty exactly when the count job would succeed.
-    """
-    lines = read_numbered_lines(spark, input_path)
-    n_fields = F.size(split_fields("value")).cast("int")
-    return (lines.select("file_path", "line_no", n_fields.alias("n_fields"),
-                         F.col("value").alias("line"))
-            .where(F.col("n_fields") < min_fields))
-
-
-def invalid_utf8_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """Lines whose raw bytes are not valid UTF-8: ``file_path, line_no, n_bad, value``.
-
-    The validity test runs on the JVM; only the invalid lines reach the
-    Arrow helper that counts their bad bytes.
-    """
-    lines = read_numbered_lines(spark, input_path, keep_raw=True)
-    bad = lines.where(~is_valid("raw")).select("file_path", "line_no", "value",
-                                              raw_bytes("raw").alias("raw"))
-    return bad.select("file_path", "line_no",
-                      count_invalid_bytes("raw").alias("n_bad"), "value")
+from keytally.sources.text import read_lines
 
 
 def field_count_histogram(spark: SparkSession, input_path: str) -> DataFrame:

@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytally.errors import MALFORMED_LINE_MARKER
 from keytally.functions.fields import split_fields
 from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import HIDDEN_COMPONENT, qualified_root, relative_path, root_path
-from keytally.errors import MALFORMED_LINE_MARKER
+from keytally.streaming.numbering import finish_numbering, number_batch_lines
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -112,8 +113,6 @@ def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
     lines with their file and line number, written per batch as partition
     ``batch_id=N`` of the quarantine table (replays rewrite the same rows).
     """
-    from keytally.streaming.numbering import number_batch_lines
-
     lines = watch_lines(spark, folder, files_per_batch)
     n_fields = F.size(split_fields("value"))
     good = lines.where(n_fields >= min_fields)
@@ -124,8 +123,6 @@ def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
     numbered = number_batch_lines(lines)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        from keytally.streaming.numbering import finish_numbering
-
         rows = finish_numbering(batch)
         short = (rows.select("file_path", "line_no",
                              F.size(split_fields("value")).cast("int").alias("n_fields"),

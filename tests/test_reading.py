@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from keytally.errors import OutputExistsError
 from keytally.plans.counts import count_field_pairs, sum_field_pairs
-from keytally.plans.profiles import invalid_utf8_lines, scan_lines, short_records
+from keytally.plans.lines import invalid_utf8_lines, scan_lines, short_records
 from keytally.sources.text import read_numbered_lines
 from tests.conftest import output_bytes, write_file
 

@@ -6,7 +6,7 @@ import os
 
 from keytally.plans.counts import count_field_pairs
 from keytally.plans.days import count_field_pairs_by_day
-from keytally.plans.profiles import short_records
+from keytally.plans.lines import short_records
 from keytally.streaming import (
     read_day_counts,
     read_latest_snapshot,
