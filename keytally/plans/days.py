@@ -178,8 +178,10 @@ def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -
     for day in day_folders(spark, input_path):
         target = f"{work_path.rstrip('/')}/round={day.isoformat()}"
         if not has_success_marker(spark, target):
-            incremental_update(spark, previous, input_path, target,
-                               path_filter=_in_day_folder(day))
+            # The round's folder is the next round's input; its kept rows are
+            # not needed in memory.
+            release(incremental_update(spark, previous, input_path, target,
+                                       path_filter=_in_day_folder(day)))
         previous = target
     if previous is None:
         return spark.createDataFrame([], "key string, cnt bigint")
