@@ -1,21 +1,19 @@
-"""Bounded-memory summaries of key streams.
-
-- Distinct keys: HyperLogLog sketches (Spark's built-in DataSketches
-  functions). Sketches of parts of the input union into the sketch of the
-  whole, so estimates can be combined across folders or days.
-- Frequent keys: a Misra-Gries summary per partition (at most ``capacity``
-  counters, built batch by batch on Arrow data), merged with the mergeable-
-  summaries rule: add the counters, subtract the ``capacity+1``-th largest,
-  keep the positive ones. Every key with more than ``n / (capacity + 1)``
-  lines survives the merge, so the survivors are a candidate set of bounded
-  size that can be recounted exactly.
+"""Bounded-memory summaries of key streams (Spark's built-in sketch aggregates).
+
+- Distinct keys: HyperLogLog sketches. Sketches of parts of the input union
+  into the sketch of the whole, so estimates can be combined across folders
+  or days.
+- Frequent keys: the ``approx_top_k`` frequent-items sketch. Each task keeps at
+  most ``tracked`` counters and the partial sketches merge; any key's estimate
+  is off by at most about ``3.5 / tracked`` of the lines, so every key above
+  that share is tracked and ranks high. The sketch yields a candidate set of
+  bounded size that can then be recounted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,45 +29,15 @@ def sketch_estimate(sketch: Column) -> Column:
     return F.coalesce(F.hll_sketch_estimate(sketch).cast("double"), F.lit(0.0))
 
 
-def _prune(counters: pd.Series, capacity: int) -> pd.Series:
-    if len(counters) <= capacity:
-        return counters
-    cut = counters.nlargest(capacity + 1).iloc[-1]
-    counters = counters - cut
-    return counters[counters > 0]
-
-
-def misra_gries_partitions(keys: DataFrame, capacity: int) -> DataFrame:
-    """One Misra-Gries summary per partition: ``key, weight`` rows, at most ``capacity``."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            batch_counts = batch["key"].value_counts(sort=False)
-            counters = counters.add(batch_counts, fill_value=0).astype("int64")
-            counters = _prune(counters, capacity)
-        yield pd.DataFrame({"key": counters.index.astype(object),
-                            "weight": counters.to_numpy(dtype="int64")})
-
-    return keys.select("key").mapInPandas(summarize, "key string, weight bigint")
+def frequent_candidates(keys: DataFrame, threshold: float, error: float,
+                        column: str = "key") -> DataFrame:
+    """A superset of the keys holding at least ``threshold`` of the rows.
 
-
-def merge_misra_gries(summaries: DataFrame, capacity: int) -> DataFrame:
-    """Merge partition summaries into one summary of at most ``capacity`` keys.
-
-    The counters are summed per key by a distributed aggregation; the
-    ``capacity+1``-th largest sum is found with a top-k (no full sort) and
-    subtracted.
+    ``tracked`` counters keep the sketch's error under half of ``error``;
+    the ``k`` best estimates kept are ten times more than keys can reach the
+    threshold, so no qualifying key is cut off by the list length.
     """
-    summed = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
-    ranked = summed.orderBy(F.col("weight").desc()).limit(capacity + 1)
-    cut = ranked.agg(F.when(F.count(F.lit(1)) > capacity, F.min("weight"))
-                     .otherwise(F.lit(0)).cast("bigint")).scalar()
-    return ranked.select("key", (F.col("weight") - cut).alias("weight")).where(
-        F.col("weight") > 0)
-
-
-def frequent_candidates(keys: DataFrame, capacity: int) -> DataFrame:
-    """Keys that may hold more than ``n / (capacity + 1)`` lines (a superset of them)."""
-    return merge_misra_gries(misra_gries_partitions(keys, capacity), capacity).select("key")
-
+    tracked = max(10_000, math.ceil(7 / error))
+    k = min(tracked, math.ceil(10 / threshold))
+    top = keys.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column))

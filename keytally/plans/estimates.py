@@ -6,7 +6,6 @@ a short line still fails the job.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,20 +51,20 @@ def approx_heavy_hitters(spark: SparkSession, input_path: str, threshold: float
                          error: float = 0.001) -> DataFrame:
     """``key, cnt_est`` of every key with at least ``threshold`` of the lines.
 
-    Pass 1 builds a Misra-Gries summary with ``ceil(1/error)`` counters per
-    partition and merges them: any key over ``error * n`` lines survives, and
-    at most ``ceil(1/error)`` keys do. Pass 2 counts those candidates exactly,
-    together with ``n``, by tagging lines through a broadcast of the bounded
-    candidate set. So ``cnt_est`` is the exact count (within the allowed
-    ``cnt <= cnt_est <= cnt + error * n``), and the cut at ``threshold * n`` is
-    exact. Memory per task is bounded by the number of counters.
+    Pass 1 runs a frequent-items sketch with a bounded number of counters per
+    task (merged across tasks) and keeps its best ``10 / threshold`` keys: a
+    superset of the keys at the threshold. Pass 2 counts those candidates
+    exactly, together with ``n``, by tagging lines through a broadcast of the
+    bounded candidate set. So ``cnt_est`` is the exact count (within the
+    allowed ``cnt <= cnt_est <= cnt + error * n``), and the cut at
+    ``threshold * n`` is exact. Memory per task is bounded by the counters.
     """
     if not 0 < error < threshold <= 1:
         raise ValueError("need 0 < error < threshold <= 1")
-    capacity = math.ceil(1 / error)
     keyed = keyed_records(spark, input_path)
-    candidates = frequent_candidates(keyed, capacity).withColumn("candidate", F.lit(True))
-    # At most `capacity` candidate keys: a proven bound, safe to broadcast.
+    candidates = frequent_candidates(keyed, threshold, error).withColumn(
+        "candidate", F.lit(True))
+    # At most ceil(10 / threshold) candidate keys: a proven bound, safe to broadcast.
     tagged = keyed.join(F.broadcast(candidates), "key", "left")
     grouped = keep(tagged.groupBy(F.when(F.col("candidate"), F.col("key")).alias("key"))
                    .agg(F.count(F.lit(1)).alias("cnt")))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from keytally.errors import ShortRecordError
-from keytally.operators.sketches import merge_misra_gries, misra_gries_partitions
+from keytally.operators.sketches import frequent_candidates
 from keytally.plans.estimates import (
     approx_count_quantiles,
     approx_distinct_keys,
@@ -54,19 +54,14 @@ def test_heavy_hitters_hold_exactly_the_frequent_keys(spark, tmp_path):
     assert [r["cnt_est"] for r in rows] == sorted((r["cnt_est"] for r in rows), reverse=True)
 
 
-def test_misra_gries_merge_keeps_every_heavy_key(spark):
+def test_candidates_cover_every_heavy_key(spark):
     rng = random.Random(5)
     keys = [f"k{int(rng.paretovariate(0.8)) % 3000}" for _ in range(30000)]
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
-    capacity = 50
-    summary = {r["key"]: r["weight"]
-               for r in merge_misra_gries(misra_gries_partitions(df, capacity), capacity).collect()}
+    candidates = {r["key"] for r in frequent_candidates(df, 0.01, 0.001).collect()}
     exact = collections.Counter(keys)
-    assert len(summary) <= capacity
-    for key, cnt in exact.items():
-        if cnt > len(keys) / (capacity + 1):
-            assert key in summary
-        assert summary.get(key, 0) <= cnt
+    assert len(candidates) <= 1000
+    assert {k for k, c in exact.items() if c >= 0.009 * len(keys)} <= candidates
 
 
 def test_distinct_estimate_is_close_and_combines(spark, tmp_path):
