@@ -63,6 +63,29 @@ def require_width(fields: Column | str, n: int, where: Column | None = None) ->
     return F.when(F.size(fields) >= n, fields).otherwise(F.raise_error(message))
 
 
+def has_min_fields(line: Column | str, delimiter: str, n: int) -> Column:
+    """True when the line has at least ``n`` fields, i.e. ``n - 1`` delimiters.
+
+    Byte-level, with no field array: the text before the ``n-1``-th delimiter
+    is shorter than the line exactly when that delimiter exists. For a
+    one-character delimiter only (longer ones could overlap).
+    """
+    line = _col(line)
+    if n <= 1:
+        return F.lit(True)
+    return F.length(F.substring_index(line, delimiter, n - 1)) < F.length(line)
+
+
+def nth_field(line: Column | str, delimiter: str, position: int) -> Column:
+    """Zero-based field of a line that has it, without splitting the whole line.
+
+    The text before the ``position+1``-th delimiter holds fields 0..position;
+    its last field is the one asked for. For a one-character delimiter only.
+    """
+    return F.substring_index(F.substring_index(_col(line), delimiter, position + 1),
+                             delimiter, -1)
+
+
 def field_at(fields: Column | str, position: int) -> Column:
     """Zero-based field; the caller guarantees the width first."""
     return _col(fields).getItem(position)

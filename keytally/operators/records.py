@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.errors import SHORT_RECORD_MARKER
 from keytally.functions.fields import (
+    composite_key,
+    has_min_fields,
     key_from_fields,
     min_width,
+    nth_field,
     parse_weight,
     require_width,
     split_fields,
@@ -52,6 +56,9 @@ def keyed_lines(lines: DataFrame, positions: Sequence[int] = DEFAULT_POSITIONS,
     """
     width = min_width(list(positions) + ([weight_position] if weight_position is not None else []),
                       min_fields)
+    if len(delimiter) == 1:
+        return _keyed_by_index(lines, positions, separator, delimiter, width, keep,
+                               weight_position)
     checked = checked_fields(lines, width, delimiter)
     cols = [F.col(c) for c in keep]
     cols.append(key_from_fields("fields", positions, separator).alias("key"))
@@ -60,6 +67,27 @@ def keyed_lines(lines: DataFrame, positions: Sequence[int] = DEFAULT_POSITIONS,
     return checked.select(*cols)
 
 
+def _keyed_by_index(lines: DataFrame, positions: Sequence[int], separator: str,
+                    delimiter: str, width: int, keep: Sequence[str],
+                    weight_position: int | None) -> DataFrame:
+    """``keyed_lines`` for a one-character delimiter: byte-level field access.
+
+    Only the fields the key needs are cut out of the line; no array of every
+    field is built. Same rows as splitting, at a fraction of the cost.
+    """
+    value = F.col("value")
+    message = F.lit(f"{SHORT_RECORD_MARKER}: a record has fewer than {width} fields")
+    if "file_path" in lines.columns:
+        message = F.concat(message, F.lit(" in "), F.col("file_path"))
+    key = composite_key([nth_field(value, delimiter, p) for p in positions], separator)
+    cols = [F.col(c) for c in keep]
+    cols.append(F.when(has_min_fields(value, delimiter, width), key)
+                .otherwise(F.raise_error(message)).alias("key"))
+    if weight_position is not None:
+        cols.append(parse_weight(nth_field(value, delimiter, weight_position)).alias("weight"))
+    return lines.select(*cols)
+
+
 def short_lines(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                 delimiter: str = ",") -> DataFrame:
     """Lines with fewer than ``min_fields`` fields, with ``n_fields``; never fails."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keytally.errors import ShortRecordError, reraise_job_errors
 from keytally.fs import has_success_marker
-from keytally.functions.fields import split_fields
+from keytally.functions.fields import has_min_fields, nth_field
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.plans.counts import keyed_records
 from keytally.plans.results import incremental_update
@@ -52,23 +52,20 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
                  min_fields: int = RECORD_WIDTH) -> DayCounts:
     """``day, key, cnt`` per ``dt=`` folder; a short line fails only its own day.
 
-    One aggregation on (day, key) also tracks the narrowest line of each
-    group: short lines form a NULL-key group, which marks their day as failed.
+    One aggregation on (day, key) also flags short lines: they form a NULL-key
+    group, which marks their day as failed.
     The days that passed are written as one ``day=YYYY-MM-DD`` folder of
     ``key<TAB>cnt`` lines each, in key byte order.
     """
     lines = read_lines(spark, input_path, path_filter=_in_day_folder())
-    # The split is projected once; width and key are read from it.
-    split = lines.select(folder_day(F.col("file_path")).alias("day"),
-                         split_fields("value").alias("fields"))
-    n_fields = F.size("fields")
-    key = F.when(n_fields >= min_fields,
-                 F.concat(F.col("fields").getItem(6), F.lit("*"), F.col("fields").getItem(7)))
-    grouped = keep(split.select("day", key.alias("key"), n_fields.alias("n_fields"))
+    wide = has_min_fields("value", ",", min_fields)
+    key = F.when(wide, F.concat(nth_field("value", ",", 6), F.lit("*"), nth_field("value", ",", 7)))
+    grouped = keep(lines.select(folder_day(F.col("file_path")).alias("day"), key.alias("key"),
+                                (~wide).cast("int").alias("short"))
                    .where(F.col("day").isNotNull())
                    .groupBy("day", "key")
-                   .agg(F.count(F.lit(1)).alias("cnt"), F.min("n_fields").alias("narrowest")))
-    failed = sorted(r["day"] for r in grouped.where(F.col("narrowest") < min_fields)
+                   .agg(F.count(F.lit(1)).alias("cnt"), F.max("short").alias("short")))
+    failed = sorted(r["day"] for r in grouped.where(F.col("short") == 1)
                     .select("day").distinct().collect())
     good = grouped.where(F.col("key").isNotNull())
     if failed:
@@ -212,7 +209,6 @@ def count_by_event_day(spark: SparkSession, input_path: str) -> DataFrame:
     """
     lines = read_lines(spark, input_path)
     keyed = keyed_lines(lines, keep=("value",))
-    fields = split_fields("value")
-    with_day = keyed.select(event_day(fields.getItem(1)).alias("event_day"), "key")
+    with_day = keyed.select(event_day(nth_field("value", ",", 1)).alias("event_day"), "key")
     return (with_day.groupBy("event_day", "key").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy(F.col("event_day").asc_nulls_first(), "key"))

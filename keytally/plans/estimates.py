@@ -78,14 +78,18 @@ def sample_counts(spark: SparkSession, input_path: str, fraction: float = 0.01,
                   seed: int = 42) -> DataFrame:
     """``key, sampled, cnt_est`` from a Bernoulli sample of the lines.
 
-    Every line is validated before sampling (the width check sits in the
-    projection below the sample), so a short line fails the job whether or not
-    it is drawn. The same seed and input give the same sample.
+    Every line is validated before sampling (a filter below the sample reads
+    the checked key of every line), so a short line fails the job whether or
+    not it is drawn. The same seed and input give the same sample.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     keyed = keyed_records(spark, input_path)
-    sampled = keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Generated code computes a projected column only where it is used, so a
+    # key read after the sample would skip the width check of undrawn lines.
+    # A filter evaluates its condition on every row: validate there.
+    checked = keyed.where(F.col("key").isNotNull())
+    sampled = checked.sample(withReplacement=False, fraction=fraction, seed=seed)
     return (count_by_key(sampled, name="sampled")
             .select("key", "sampled", (F.col("sampled") / F.lit(fraction)).alias("cnt_est"))
             .orderBy("key"))
