@@ -86,6 +86,18 @@ def nth_field(line: Column | str, delimiter: str, position: int) -> Column:
                              delimiter, -1)
 
 
+def count_fields(line: Column | str, delimiter: str) -> Column:
+    """Number of fields (delimiters plus one), counted without splitting.
+
+    Every line has at least one field, a blank line exactly one. For a
+    one-character delimiter this counts bytes; otherwise it splits.
+    """
+    line = _col(line)
+    if len(delimiter) != 1:
+        return F.size(split_fields(line, delimiter)).cast("int")
+    return (F.length(line) - F.length(F.replace(line, F.lit(delimiter), F.lit(""))) + 1).cast("int")
+
+
 def field_at(fields: Column | str, position: int) -> Column:
     """Zero-based field; the caller guarantees the width first."""
     return _col(fields).getItem(position)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keytally.errors import SHORT_RECORD_MARKER
 from keytally.functions.fields import (
     composite_key,
+    count_fields,
     has_min_fields,
     key_from_fields,
     min_width,
@@ -34,6 +35,11 @@ def split_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:
         "n_fields", F.size("fields").cast("int"))
 
 
+def field_counts(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+    """Add ``n_fields`` without building the field array."""
+    return lines.withColumn("n_fields", count_fields(F.col("value"), delimiter))
+
+
 def checked_fields(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                    delimiter: str = ",") -> DataFrame:
     """Add ``fields``; any line with fewer than ``min_fields`` fields fails the job."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keytally.errors import OutputExistsError
 from keytally.fs import exists
+from keytally.functions.fields import has_min_fields
 from keytally.operators.counting import count_by_key, sum_by_key
 from keytally.operators.records import DEFAULT_POSITIONS, RECORD_WIDTH, keyed_lines
 from keytally.plans.lines import short_records
@@ -131,8 +132,7 @@ def count_quarantined(spark: SparkSession, input_path: str, output_path: str,
             raise OutputExistsError(f"PATH_ALREADY_EXISTS: output folder {path} already exists")
     write_table(short_records(spark, input_path, min_fields=min_fields), quarantine_path)
     lines = read_lines(spark, input_path)
-    n_fields = F.size(F.split(F.col("value"), ",", -1))
-    good = lines.where(n_fields >= min_fields)
+    good = lines.where(has_min_fields("value", ",", min_fields))
     counts = count_by_key(keyed_lines(good, min_fields=min_fields))
     return _finish(spark, counts, output_path, "cnt")
 

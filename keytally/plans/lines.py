@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import key_from_fields, split_fields
+from keytally.functions.fields import count_fields, has_min_fields, key_from_fields
 from keytally.functions.utf8 import count_invalid_bytes, is_valid, raw_bytes
 from keytally.operators.records import (
     DEFAULT_POSITIONS,
@@ -69,10 +69,9 @@ def short_records(spark: SparkSession, input_path: str,
     Never fails; empty exactly when the count job would succeed.
     """
     lines = read_numbered_lines(spark, input_path)
-    n_fields = F.size(split_fields("value")).cast("int")
-    return (lines.select("file_path", "line_no", n_fields.alias("n_fields"),
-                         F.col("value").alias("line"))
-            .where(F.col("n_fields") < min_fields))
+    short = lines.where(~has_min_fields("value", ",", min_fields))
+    return short.select("file_path", "line_no", count_fields("value", ",").alias("n_fields"),
+                        F.col("value").alias("line"))
 
 
 def invalid_utf8_lines(spark: SparkSession, input_path: str) -> DataFrame:

@@ -7,7 +7,6 @@ collisions, each computed with the count job's reading and validation rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keytally.operators.counting import (
     count_by_key,
@@ -18,14 +17,15 @@ from keytally.operators.counting import (
     top_k,
     width_histogram,
 )
-from keytally.operators.records import RECORD_WIDTH, checked_fields, keyed_lines, split_records
+from keytally.functions.fields import nth_field
+from keytally.operators.records import RECORD_WIDTH, checked_fields, field_counts, keyed_lines
 from keytally.plans.counts import field_pair_counts
 from keytally.sources.text import read_lines
 
 
 def field_count_histogram(spark: SparkSession, input_path: str) -> DataFrame:
     """``n_fields, cnt``: how many lines have each number of fields; nothing is rejected."""
-    return width_histogram(split_records(read_lines(spark, input_path)))
+    return width_histogram(field_counts(read_lines(spark, input_path)))
 
 
 def empty_fields(spark: SparkSession, input_path: str,
@@ -60,8 +60,7 @@ def distinct_lines(spark: SparkSession, input_path: str) -> DataFrame:
 
 def collisions(spark: SparkSession, input_path: str) -> DataFrame:
     """``key, n_pairs, cnt`` for keys produced by more than one (f6, f7) pair."""
-    lines = read_lines(spark, input_path)
-    pairs = checked_fields(lines, RECORD_WIDTH).select(
-        F.col("fields").getItem(6).alias("f6"), F.col("fields").getItem(7).alias("f7"))
-    pairs = pairs.withColumn("key", F.concat("f6", F.lit("*"), "f7"))
+    keyed = keyed_lines(read_lines(spark, input_path), keep=("value",))
+    pairs = keyed.select("key", nth_field("value", ",", 6).alias("f6"),
+                         nth_field("value", ",", 7).alias("f7"))
     return key_collisions(pairs).orderBy("key")
