@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [str(status.getPath().getName()) for status in fs.listStatus(hpath)]
+
+
 def has_success_marker(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds the ``_SUCCESS`` marker of a committed Spark job."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")

@@ -8,13 +8,13 @@ filter is evaluated while listing, so other files are never opened.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.errors import ShortRecordError, reraise_job_errors
-from keytally.fs import has_success_marker
+from keytally.errors import OutputExistsError, ShortRecordError, reraise_job_errors
+from keytally.fs import child_names, exists, has_success_marker
 from keytally.functions.fields import has_min_fields, nth_field
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.plans.counts import keyed_records
@@ -42,10 +42,27 @@ def _in_day_folder(day: dt.date | None = None):
 
 @dataclass
 class DayCounts:
-    """Per-day counts and the days that failed validation."""
+    """Per-day counts, the days that failed validation, and days refused.
+
+    ``existing_days`` are days whose output folder already existed; they are
+    left untouched and not written again.
+    """
 
     counts: DataFrame
     failed_days: list[dt.date]
+    existing_days: list[dt.date] = field(default_factory=list)
+
+
+def written_days(spark: SparkSession, output_path: str) -> list[dt.date]:
+    """Days that already have a ``day=YYYY-MM-DD`` folder under ``output_path``."""
+    found = []
+    for name in child_names(spark, output_path):
+        if name.startswith("day="):
+            try:
+                found.append(dt.date.fromisoformat(name[len("day="):]))
+            except ValueError:
+                continue
+    return sorted(found)
 
 
 def count_by_day(spark: SparkSession, input_path: str, output_path: str | None = None,
@@ -55,7 +72,9 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     One aggregation on (day, key) also flags short lines: they form a NULL-key
     group, which marks their day as failed.
     The days that passed are written as one ``day=YYYY-MM-DD`` folder of
-    ``key<TAB>cnt`` lines each, in key byte order.
+    ``key<TAB>cnt`` lines each, in key byte order. Into an existing output
+    folder only days without a folder are added; existing day folders are
+    refused and left untouched.
     """
     lines = read_lines(spark, input_path, path_filter=_in_day_folder())
     wide = has_min_fields("value", ",", min_fields)
@@ -71,19 +90,26 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     if failed:
         good = good.where(~F.col("day").isin(failed))
     good = good.select("day", "key", "cnt")
+    existing: list[dt.date] = []
     if output_path is not None:
+        existing = written_days(spark, output_path)
+        if existing:
+            good = good.where(~F.col("day").isin(existing))
         # Range-sorted by (day, key): each task writes a key-ordered run into
         # each day folder it covers, and part-file names follow task order.
         ordered = keep(good.orderBy("day", "key"), tag=output_path)
         lines = ordered.select(
             F.concat("key", F.lit("\t"), F.col("cnt").cast("string")).alias("value"), "day")
+        # A new output folder must not exist; into an existing one only new
+        # day folders are added (the existing days were filtered out above).
+        mode = "append" if exists(spark, output_path) else "errorifexists"
         with reraise_job_errors():
-            lines.write.mode("errorifexists").partitionBy("day").text(output_path)
+            lines.write.mode(mode).partitionBy("day").text(output_path)
         release(grouped)
         good = ordered
     else:
         good = good.orderBy("day", "key")
-    return DayCounts(good, failed)
+    return DayCounts(good, failed, existing)
 
 
 def read_day_outputs(spark: SparkSession, path: str) -> DataFrame:
@@ -97,11 +123,19 @@ def read_day_outputs(spark: SparkSession, path: str) -> DataFrame:
 
 def count_field_pairs_by_day(spark: SparkSession, input_path: str,
                              output_path: str | None = None) -> DataFrame:
-    """Per-day counts; raises ``ShortRecordError`` naming failed days after writing the rest."""
+    """Per-day counts, written per day when ``output_path`` is given.
+
+    After writing every day it can, raises ``ShortRecordError`` naming days
+    with short records, or ``OutputExistsError`` naming days whose output
+    folder already existed.
+    """
     result = count_by_day(spark, input_path, output_path)
     if result.failed_days:
         days = ", ".join(d.isoformat() for d in result.failed_days)
         raise ShortRecordError(f"short records in day folders: {days}")
+    if result.existing_days:
+        days = ", ".join(d.isoformat() for d in result.existing_days)
+        raise OutputExistsError(f"PATH_ALREADY_EXISTS: day output folders exist: {days}")
     return result.counts
 
 
