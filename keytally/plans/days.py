@@ -33,7 +33,8 @@ def folder_day(rel: Column) -> Column:
     return F.when(rel.rlike(DAY_FOLDER), F.try_to_date(F.substring(rel, 4, 10)))
 
 
-def _in_day_folder(day: dt.date | None = None):
+def in_day_folder(day: dt.date | None = None):
+    """Path filter: files under any ``dt=`` folder, or under the one of ``day``."""
     if day is None:
         return lambda rel: rel.rlike(DAY_FOLDER)
     prefix = f"dt={day.isoformat()}/"
@@ -76,7 +77,7 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     folder only days without a folder are added; existing day folders are
     refused and left untouched.
     """
-    lines = read_lines(spark, input_path, path_filter=_in_day_folder())
+    lines = read_lines(spark, input_path, path_filter=in_day_folder())
     wide = has_min_fields("value", ",", min_fields)
     key = F.when(wide, F.concat(nth_field("value", ",", 6), F.lit("*"), nth_field("value", ",", 7)))
     grouped = keep(lines.select(folder_day(F.col("file_path")).alias("day"), key.alias("key"),
@@ -163,7 +164,7 @@ def cumulative_by_day(per_day: DataFrame) -> DataFrame:
 
 def count_day(spark: SparkSession, input_path: str, day: dt.date) -> DataFrame:
     """``day, key, cnt`` of one ``dt=`` folder; a short line fails the job."""
-    keyed = keyed_records(spark, input_path, path_filter=_in_day_folder(day))
+    keyed = keyed_records(spark, input_path, path_filter=in_day_folder(day))
     return (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.lit(day).alias("day"), "key", "cnt"))
 
@@ -191,7 +192,7 @@ def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
     """Dates of the ``dt=`` folders holding visible files, ascending (listing only)."""
-    files = list_files(spark, input_path, path_filter=_in_day_folder())
+    files = list_files(spark, input_path, path_filter=in_day_folder())
     days = files.select(folder_day(F.col("file_path")).alias("day")).where(
         F.col("day").isNotNull()).distinct()
     return sorted(r["day"] for r in days.collect())
@@ -212,7 +213,7 @@ def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -
             # The round's folder is the next round's input; its kept rows are
             # not needed in memory.
             release(incremental_update(spark, previous, input_path, target,
-                                       path_filter=_in_day_folder(day)))
+                                       path_filter=in_day_folder(day)))
         previous = target
     if previous is None:
         return spark.createDataFrame([], "key string, cnt bigint")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.operators.counting import count_by_key, total
@@ -19,6 +19,7 @@ from keytally.operators.sketches import (
     sketch_estimate,
 )
 from keytally.plans.counts import field_pair_counts, keyed_records
+from keytally.plans.days import folder_day, in_day_folder
 from keytally.reuse import keep
 
 
@@ -119,3 +120,27 @@ def approx_count_quantiles(spark: SparkSession, input_path: str,
         pairs.append(F.struct(F.lit(1.0).alias("q"), F.col("q_max").cast("bigint").alias("cnt_q")))
     return (summary.select(F.explode(F.array(*pairs)).alias("p"))
             .select("p.q", "p.cnt_q").where(F.col("cnt_q").isNotNull()).orderBy("q"))
+
+
+def approx_distinct_keys_by_day(spark: SparkSession, input_path: str,
+                                lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per ``dt=`` day: lines, estimated distinct keys, and distinct keys to date.
+
+    One HLL sketch per day is built in a single aggregation (partial sketches
+    merge across tasks). ``n_keys_to_date_est`` unions the sketches of all days
+    up to the row's day, so distinct keys over any range of days come from the
+    day sketches, without reading the lines again. The running union walks one
+    row per day, a table bounded by the calendar.
+    """
+    keyed = keyed_records(spark, input_path, path_filter=in_day_folder(), keep=("file_path",))
+    per_day = (keyed.select(folder_day(F.col("file_path")).alias("day"), "key")
+               .where(F.col("day").isNotNull())
+               .groupBy("day")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+                    distinct_sketch(keyed, "key", lg_k).alias("sketch")))
+    to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_day.select("day", "n_lines",
+                           sketch_estimate(F.col("sketch")).alias("n_keys_est"),
+                           sketch_estimate(F.hll_union_agg("sketch", True).over(to_date))
+                           .alias("n_keys_to_date_est"))
+            .orderBy("day"))

@@ -117,3 +117,25 @@ def test_estimates_fail_on_short_lines(spark, tmp_path):
     write_file(tmp_path / "in" / "bad.csv", b"1,2,3\n")
     with pytest.raises((ShortRecordError, Exception), match="KEYTALLY_SHORT_RECORD"):
         approx_heavy_hitters(spark, str(tmp_path / "in")).collect()
+
+
+def test_distinct_keys_by_day(spark, tmp_path):
+    from keytally.plans.estimates import approx_distinct_keys_by_day
+
+    rng = random.Random(8)
+    per_day_keys = {}
+    for d in (1, 2, 3):
+        keys = [f"P{rng.randint(0, 400 * d)}*buy" for _ in range(3000)]
+        per_day_keys[d] = keys
+        data = b"".join(P + k.replace("*", ",").encode() + b"\n" for k in keys)
+        write_file(tmp_path / "in" / f"dt=2026-08-0{d}" / "a.csv.gz", data)
+    write_file(tmp_path / "in" / "late.csv", P + b"zz,zz\n")
+    rows = approx_distinct_keys_by_day(spark, str(tmp_path / "in")).collect()
+    seen: set[str] = set()
+    for row, d in zip(rows, (1, 2, 3)):
+        exact = set(per_day_keys[d])
+        seen |= exact
+        assert str(row["day"]) == f"2026-08-0{d}"
+        assert row["n_lines"] == 3000
+        assert abs(row["n_keys_est"] - len(exact)) <= 0.05 * len(exact)
+        assert abs(row["n_keys_to_date_est"] - len(seen)) <= 0.05 * len(seen)
