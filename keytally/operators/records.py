@@ -97,5 +97,4 @@ def _keyed_by_index(lines: DataFrame, positions: Sequence[int], separator: str,
 def short_lines(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                 delimiter: str = ",") -> DataFrame:
     """Lines with fewer than ``min_fields`` fields, with ``n_fields``; never fails."""
-    n_fields = F.size(split_fields(F.col("value"), delimiter)).cast("int")
-    return lines.withColumn("n_fields", n_fields).where(F.col("n_fields") < min_fields)
+    return field_counts(lines, delimiter).where(F.col("n_fields") < min_fields)
