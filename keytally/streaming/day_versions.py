@@ -32,10 +32,17 @@ from keytally.reuse import keep, release
 from keytally.streaming.file_counts import watch_lines
 
 
+TABLE_SCHEMA = "key STRING, cnt BIGINT, day DATE, v BIGINT"
+
+
 def latest_versions(spark: SparkSession, table_path: str, days: list[dt.date] | None = None,
                     before: int | None = None) -> DataFrame:
-    """``day, key, cnt`` of each day's highest version (optionally below ``before``)."""
-    table = spark.read.parquet(table_path)
+    """``day, key, cnt`` of each day's highest version (optionally below ``before``).
+
+    The schema is given, so a table folder left without committed files (a
+    first batch that failed while writing) reads as empty.
+    """
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     if days is not None:
         table = table.where(F.col("day").isin(days))
     if before is not None:
