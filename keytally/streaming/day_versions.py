@@ -31,7 +31,6 @@ from keytally.plans.days import folder_day
 from keytally.reuse import keep, release
 from keytally.streaming.file_counts import watch_lines
 
-
 TABLE_SCHEMA = "key STRING, cnt BIGINT, day DATE, v BIGINT"
 
 
