@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keytally.errors import MALFORMED_LINE_MARKER
-from keytally.functions.fields import split_fields
+from keytally.functions.fields import count_fields, has_min_fields
 from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.sources.results import parse_result_line
@@ -114,8 +114,7 @@ def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
     ``batch_id=N`` of the quarantine table (replays rewrite the same rows).
     """
     lines = watch_lines(spark, folder, files_per_batch)
-    n_fields = F.size(split_fields("value"))
-    good = lines.where(n_fields >= min_fields)
+    good = lines.where(has_min_fields("value", ",", min_fields))
     counts = keyed_lines(good, min_fields=min_fields).groupBy("key").agg(
         F.count(F.lit(1)).alias("cnt"))
     counting = _start(counts, snapshot_path, checkpoint_path.rstrip("/") + "/counts", None)
@@ -124,10 +123,9 @@ def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         rows = finish_numbering(batch)
-        short = (rows.select("file_path", "line_no",
-                             F.size(split_fields("value")).cast("int").alias("n_fields"),
-                             F.col("value").alias("line"))
-                 .where(F.col("n_fields") < min_fields))
+        short = (rows.where(~has_min_fields("value", ",", min_fields))
+                 .select("file_path", "line_no", count_fields("value", ",").alias("n_fields"),
+                         F.col("value").alias("line")))
         (short.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
