@@ -177,3 +177,18 @@ def test_quarantine_counts_good_lines_and_keeps_short_ones(spark, tmp_path):
     with pytest.raises(OutputExistsError):
         count_quarantined(spark, str(tmp_path / "in"), str(tmp_path / "out2"), str(tmp_path / "q"))
     assert not (tmp_path / "out2").exists()
+
+
+def test_listing_reads_no_data_and_skips_hidden(spark, tmp_path):
+    import datetime as dt
+
+    from keytally.plans.days import day_folders
+    from keytally.sources.text import list_files
+
+    for name in ["dt=2026-08-02/a.csv", "dt=2026-08-01/b/c.csv.gz", "dt=2026-13-40/x.csv",
+                 "dt=2026-08-03/_rejected.csv", "late.csv", ".hidden/d.csv"]:
+        write_file(tmp_path / "in" / name, LINE)
+    files = sorted(r["file_path"] for r in list_files(spark, str(tmp_path / "in")).collect())
+    assert files == ["dt=2026-08-01/b/c.csv.gz", "dt=2026-08-02/a.csv",
+                     "dt=2026-13-40/x.csv", "late.csv"]
+    assert day_folders(spark, str(tmp_path / "in")) == [dt.date(2026, 8, 1), dt.date(2026, 8, 2)]
