@@ -192,3 +192,11 @@ def test_listing_reads_no_data_and_skips_hidden(spark, tmp_path):
     assert files == ["dt=2026-08-01/b/c.csv.gz", "dt=2026-08-02/a.csv",
                      "dt=2026-13-40/x.csv", "late.csv"]
     assert day_folders(spark, str(tmp_path / "in")) == [dt.date(2026, 8, 1), dt.date(2026, 8, 2)]
+
+
+def test_single_file_input(spark, tmp_path):
+    path = write_file(tmp_path / "one" / "only.csv.gz", LINE + LINE)
+    assert _counts(count_field_pairs(spark, path).collect()) == {"a*b": 2}
+    rows = [tuple(r) for r in scan_lines(spark, path).collect()]
+    assert rows == [("only.csv.gz", 1, LINE.decode().rstrip("\n")),
+                    ("only.csv.gz", 2, LINE.decode().rstrip("\n"))]
