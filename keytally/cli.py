@@ -7,6 +7,7 @@
     python -m keytally merge OUTPUT RESULT_FOLDER [RESULT_FOLDER ...]
     python -m keytally update OUTPUT INPUT RESULT_FOLDER [RESULT_FOLDER ...]
     python -m keytally by-day INPUT OUTPUT
+    python -m keytally quarantine INPUT OUTPUT QUARANTINE [--min-fields 8]
 
 Exit code 0 when the output was written, 1 when the job failed (short
 record, malformed result line, missing input, existing output).
@@ -55,6 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
     by_day = sub.add_parser("by-day", help="one count per dt=YYYY-MM-DD folder")
     by_day.add_argument("input")
     by_day.add_argument("output")
+
+    quarantine = sub.add_parser("quarantine",
+                                help="count good lines, set short lines aside instead of failing")
+    quarantine.add_argument("input")
+    quarantine.add_argument("output")
+    quarantine.add_argument("quarantine")
+    quarantine.add_argument("--min-fields", type=int, default=8)
     return parser
 
 
@@ -75,6 +83,9 @@ def run(spark, args: argparse.Namespace) -> None:
         results.incremental_update(spark, args.results, args.input, args.output)
     elif args.command == "by-day":
         days.count_field_pairs_by_day(spark, args.input, args.output)
+    elif args.command == "quarantine":
+        counts.count_quarantined(spark, args.input, args.output, args.quarantine,
+                                 min_fields=args.min_fields)
 
 
 def main(argv: list[str] | None = None) -> int:

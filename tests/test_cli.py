@@ -18,3 +18,8 @@ def test_exit_codes(spark, tmp_path):
     assert main(["count", str(tmp_path / "bad"), str(tmp_path / "out2")]) == 1
     assert main(["merge", str(tmp_path / "merged"), str(tmp_path / "out")]) == 0
     assert output_bytes(tmp_path / "merged") == b"a*b\t2\n"
+    # The short line is set aside instead of failing the job.
+    assert main(["quarantine", str(tmp_path / "bad"), str(tmp_path / "good"),
+                 str(tmp_path / "q")]) == 0
+    assert output_bytes(tmp_path / "good") == b""
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 1
