@@ -2,10 +2,13 @@
 
 from keytally.functions.fields import (
     composite_key,
+    count_fields,
     delimiter_pattern,
     field_at,
+    has_min_fields,
     key_from_fields,
     min_width,
+    nth_field,
     parse_weight,
     require_width,
     split_fields,
@@ -14,13 +17,16 @@ from keytally.functions.utf8 import count_invalid_bytes, decoded, is_valid, raw_
 
 __all__ = [
     "composite_key",
+    "count_fields",
     "count_invalid_bytes",
     "decoded",
     "delimiter_pattern",
     "field_at",
+    "has_min_fields",
     "is_valid",
     "key_from_fields",
     "min_width",
+    "nth_field",
     "parse_weight",
     "raw_bytes",
     "require_width",
