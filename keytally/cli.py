@@ -67,25 +67,33 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark, args: argparse.Namespace) -> None:
+    """Run the command; the rows a job keeps for its caller are released."""
+    result = _dispatch(spark, args)
+    if result is not None:
+        result.unpersist()
+
+
+def _dispatch(spark, args: argparse.Namespace):
     from keytally.plans import counts, days, results
 
     if args.command == "count":
-        counts.count_field_pairs(spark, args.input, args.output, single_file=args.single_file,
-                                 positions=args.positions, separator=args.separator,
-                                 delimiter=args.delimiter, min_fields=args.min_fields,
-                                 pattern=args.pattern)
-    elif args.command == "sum":
-        counts.sum_field_pairs(spark, args.input, args.output,
-                               weight_position=args.weight_position)
-    elif args.command == "merge":
-        results.merge_count_outputs(spark, args.results, args.output)
-    elif args.command == "update":
-        results.incremental_update(spark, args.results, args.input, args.output)
-    elif args.command == "by-day":
-        days.count_field_pairs_by_day(spark, args.input, args.output)
-    elif args.command == "quarantine":
-        counts.count_quarantined(spark, args.input, args.output, args.quarantine,
-                                 min_fields=args.min_fields)
+        return counts.count_field_pairs(
+            spark, args.input, args.output, single_file=args.single_file,
+            positions=args.positions, separator=args.separator,
+            delimiter=args.delimiter, min_fields=args.min_fields, pattern=args.pattern)
+    if args.command == "sum":
+        return counts.sum_field_pairs(spark, args.input, args.output,
+                                      weight_position=args.weight_position)
+    if args.command == "merge":
+        return results.merge_count_outputs(spark, args.results, args.output)
+    if args.command == "update":
+        return results.incremental_update(spark, args.results, args.input, args.output)
+    if args.command == "by-day":
+        return days.count_field_pairs_by_day(spark, args.input, args.output)
+    if args.command == "quarantine":
+        return counts.count_quarantined(spark, args.input, args.output, args.quarantine,
+                                        min_fields=args.min_fields)
+    return None
 
 
 def main(argv: list[str] | None = None) -> int:
