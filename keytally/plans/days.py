@@ -131,6 +131,8 @@ def count_field_pairs_by_day(spark: SparkSession, input_path: str,
     folder already existed.
     """
     result = count_by_day(spark, input_path, output_path)
+    if result.failed_days or result.existing_days:
+        release(result.counts)
     if result.failed_days:
         days = ", ".join(d.isoformat() for d in result.failed_days)
         raise ShortRecordError(f"short records in day folders: {days}")
