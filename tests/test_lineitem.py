@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from keytally.plans.lineitem import (
     COUNT_BY_PART_FLAG_SQL,
@@ -45,8 +46,7 @@ def test_nulls_render_as_empty_fields(spark, tmp_path):
          (2, 7, 3, 1, -2.5, "O", "R")],
         "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
         "l_quantity double, l_linestatus string, l_returnflag string")
-    items = items.withColumn("l_shipdate", __import__("pyspark.sql.functions",
-                                                       fromlist=["x"]).lit(None).cast("timestamp"))
+    items = items.withColumn("l_shipdate", F.lit(None).cast("timestamp"))
     rows = sum_lineitem_quantity_by_part_flag(spark, items, str(tmp_path / "lines"),
                                               str(tmp_path / "out")).collect()
     assert [tuple(r) for r in rows] == [("*", 2), ("7*R", -2)]
