@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from keytally.plans.counts import count_field_pairs
 from keytally.plans.days import count_field_pairs_by_day
 from keytally.plans.lines import short_records
@@ -96,3 +98,27 @@ def test_feed_stream_quarantines_each_short_line_once(spark, tmp_path):
     got = sorted(tuple(r) for r in read_quarantine(spark, quarantine).collect())
     expected = sorted(tuple(r) for r in short_records(spark, full).collect())
     assert got == expected == [("feed/p1.csv", 2, 1, ""), ("feed/p1.csv", 3, 3, "1,2,3")]
+
+
+def test_merged_results_stream_and_malformed_line(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from keytally.streaming import start_merged_results
+
+    watched = str(tmp_path / "watched")
+    os.makedirs(watched)
+    snaps, ckpt = str(tmp_path / "snaps"), str(tmp_path / "ckpt")
+    files = [("out/2026-07-01/run-1/part-r-00000", b"a\tb*c\t2000000000\nk*v\t1\n"),
+             ("out/2026-07-02/run-1/part-r-00000", b"a\tb*c\t2000000000\n"),
+             ("out/_temporary/part", b"not a result line\n")]
+    _run_with_restarts(lambda: [start_merged_results(spark, watched, snaps, ckpt)], watched, files)
+    got = [tuple(r) for r in read_latest_snapshot(spark, snaps).collect()]
+    assert got == [("a\tb*c", 4000000000), ("k*v", 1)]
+    # A malformed line in a visible file stops the query.
+    _land(watched, "out/2026-07-03/run-1/part-r-00000", b"no tab\n")
+    query = start_merged_results(spark, watched, snaps, ckpt)
+    try:
+        with pytest.raises(StreamingQueryException, match="KEYTALLY_MALFORMED_RESULT_LINE"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
