@@ -89,3 +89,18 @@ def test_halves_merge_to_the_whole(spark, tmp_path):
     whole_sums = {r["key"]: r["total"] for r in sum_field_pairs(spark, str(tmp_path / "whole"))
                   .collect() if r["total"] is not None}
     assert sums == whole_sums
+
+
+def test_per_file_counts_add_up_to_the_whole(spark, tmp_path):
+    from keytally.plans.counts import count_field_pairs_per_file
+
+    rng = random.Random(6)
+    _layout(tmp_path / "in", _lines(rng, 300), rng)
+    per_file = count_field_pairs_per_file(spark, str(tmp_path / "in")).collect()
+    summed: collections.Counter = collections.Counter()
+    for r in per_file:
+        summed[r["key"]] += r["cnt"]
+    whole = {r["key"]: r["cnt"] for r in count_field_pairs(spark, str(tmp_path / "in")).collect()}
+    assert dict(summed) == whole
+    pairs = [(r["file_path"], r["key"]) for r in per_file]
+    assert pairs == sorted(pairs, key=lambda p: (p[0].encode(), p[1].encode()))
