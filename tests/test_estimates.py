@@ -139,3 +139,16 @@ def test_distinct_keys_by_day(spark, tmp_path):
         assert row["n_lines"] == 3000
         assert abs(row["n_keys_est"] - len(exact)) <= 0.05 * len(exact)
         assert abs(row["n_keys_to_date_est"] - len(seen)) <= 0.05 * len(seen)
+
+
+def test_key_collisions_and_distinct_lines(spark, tmp_path):
+    from keytally.plans.profiles import collisions, distinct_lines
+
+    # Made-up records: two field pairs that join to the same key, and resent copies.
+    data = (P + b"a*b,c\n" + P + b"a,b*c\n" + P + b"a,b*c\n" + P + b"x,y\n" + P + b"x,y\n"
+            + b"9,1,2,3,4,5,x,y\n")
+    write_file(tmp_path / "in" / "a.csv", data)
+    assert [tuple(r) for r in collisions(spark, str(tmp_path / "in")).collect()] == [
+        ("a*b*c", 2, 3)]
+    assert [tuple(r) for r in distinct_lines(spark, str(tmp_path / "in")).collect()] == [
+        ("a*b*c", 3, 2), ("x*y", 3, 2)]
