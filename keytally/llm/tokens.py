@@ -8,7 +8,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -40,49 +40,67 @@ class WordEncoder:
 
     #: Stands between words that are encoded together; words holding it are encoded alone.
     MARK = "\x01"
+    #: The same between words of ASCII letters.
+    PLAIN_MARK = "0"
 
-    def __init__(self, definition: str, most_words: int = 500_000):
+    def __init__(self, definition: str, most_words: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
         self.known: dict[bytes, bytes] = {}
-        mark = self._ids(self.MARK)
-        if len(mark) != 1 or self._ids("a \n b").tolist() != [*self._ids("a"), *self._ids("b")]:
+        if self._ids("a \n b").tolist() != [*self._ids("a"), *self._ids("b")]:
             raise ValueError("the vocabulary does not drop white space between words")
-        self.mark = mark[0]
+        # Lower-case ASCII words need no normalising and are split at white space alone.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
-        mark = self.MARK.encode()
-        for word in [word for word in words if mark in word]:
-            self.known[word] = self._ids(word.decode()).tobytes()
-        words = [word for word in words if mark not in word]
-        parts = [words[at:at + 500] for at in range(0, len(words), 500)]
-        texts = [f" {self.MARK} ".join(word.decode() for word in part) for part in parts]
-        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(
-                texts, add_special_tokens=False), strict=True):
+    def _learn(self, words: set[bytes]) -> None:
+        plain, others, mark = {}, {}, self.MARK.encode()
+        for word in words:
+            if word.isalpha():
+                plain[word] = word.decode()
+            elif word[:-1].isalpha() and word[-1:] in b",.":
+                plain[word] = f"{word[:-1].decode()} {word[-1:].decode()}"
+            elif mark in word:
+                self.known[word] = self._ids(word.decode()).tobytes()
+            else:
+                others[word] = word.decode()
+        self._learn_together(plain, self.plain, self.PLAIN_MARK)
+        self._learn_together(others, self.tokenizer, self.MARK)
+
+    def _learn_together(self, words: dict[bytes, str], tokenizer: Tokenizer, mark: str) -> None:
+        """Encode many words as one text and take its ids apart at the marks."""
+        own, = tokenizer.encode(mark, add_special_tokens=False).ids
+        keys, texts = list(words), list(words.values())
+        parts = range(0, len(words), 500)
+        for at, encoded in zip(parts, tokenizer.encode_batch_fast(
+                [f" {mark} ".join(texts[at:at + 500]) for at in parts], add_special_tokens=False), strict=True):
             ids = np.array(encoded.ids, dtype="<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
             data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
+            for word, end in zip(keys[at:at + 500], [*np.flatnonzero(ids == own).tolist(), len(ids)], strict=True):
                 self.known[word] = data[4 * start:4 * end]
                 start = end + 1
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         for part in batched_by_size(texts, 1 << 21):
-            words = [text.lower().split() for text in part]
-            distinct = set().union(*words)
-            new = [word for word in distinct if word not in self.known]
-            if len(self.known) + len(new) > self.most_words:
+            if len(self.known) > self.most_words:
                 self.known.clear()
-                new = list(distinct)
-            self._learn(new)
-            for own in words:
-                yield b"".join(map(self.known.__getitem__, own))
+            known = self.known
+            words = [text.lower().split() for text in part]
+            ids = [list(map(known.get, own)) for own in words]
+            gaps = [[place for place, found in enumerate(own) if found is None] if None in own else ()
+                    for own in ids]
+            self._learn({own[place] for own, places in zip(words, gaps) for place in places})
+            for own, found, places in zip(words, ids, gaps):
+                for place in places:
+                    found[place] = known[own[place]]
+                yield b"".join(found)
 
 
 def batched_by_size(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
