@@ -88,6 +88,10 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
+        return (b"".join(ids) for _, ids in self.encode_words(texts))
+
+    def encode_words(self, texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[bytes]]]:
+        """The words of each text, with A-Z in lower case, and the ids of each word."""
         for part in batched_by_size(texts, 1 << 21):
             if len(self.known) > self.most_words:
                 self.known.clear()
@@ -100,7 +104,7 @@ class WordEncoder:
             for own, found, places in zip(words, ids, gaps):
                 for place in places:
                     found[place] = known[own[place]]
-                yield b"".join(found)
+                yield own, found
 
 
 def batched_by_size(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
