@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     count.add_argument("--positions", type=_positions, default=(6, 7))
     count.add_argument("--separator", default="*")
     count.add_argument("--delimiter", default=",")
-    count.add_argument("--min-fields", type=int, default=8)
+    count.add_argument("--min-fields", type=int, default=None)
     count.add_argument("--pattern", default=None)
 
     total = sub.add_parser("sum", help="sum an integer field per composite key")

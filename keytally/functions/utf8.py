@@ -36,17 +36,17 @@ def raw_bytes(raw_line: Column | str) -> Column:
     return _col(raw_line).cast("binary")
 
 
-def _invalid_byte_count(data: bytes | None) -> int | None:
-    if data is None:
-        return None
-    # surrogateescape maps each byte outside a valid sequence to one lone
-    # surrogate in U+DC80..U+DCFF; valid text never decodes to those.
-    text = bytes(data).decode("utf-8", "surrogateescape")
-    return sum(1 for ch in text if "\udc80" <= ch <= "\udcff")
-
-
 @F.pandas_udf(IntegerType())
 def _invalid_bytes_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Defined here, so that workers need no copy of this package.
+    def _invalid_byte_count(data: bytes | None) -> int | None:
+        if data is None:
+            return None
+        # surrogateescape maps each byte outside a valid sequence to one lone
+        # surrogate in U+DC80..U+DCFF; valid text never decodes to those.
+        text = bytes(data).decode("utf-8", "surrogateescape")
+        return sum(1 for ch in text if "\udc80" <= ch <= "\udcff")
+
     for raw in batches:
         yield raw.map(_invalid_byte_count).astype("Int32")
 

@@ -65,7 +65,7 @@ def _finish(spark: SparkSession, result: DataFrame, output_path: str | None,
 def count_field_pairs(spark: SparkSession, input_path: str, output_path: str | None = None,
                       *, single_file: bool = False,
                       positions: Sequence[int] = DEFAULT_POSITIONS, separator: str = "*",
-                      delimiter: str = ",", min_fields: int | None = RECORD_WIDTH,
+                      delimiter: str = ",", min_fields: int | None = None,
                       pattern: str | None = None) -> DataFrame:
     """Count lines per composite key and write ``key<TAB>cnt`` in key byte order.
 
@@ -73,7 +73,8 @@ def count_field_pairs(spark: SparkSession, input_path: str, output_path: str | N
     the written result is returned; without it the ordered counts are returned
     lazily. ``single_file`` writes the whole result as one sorted file.
     ``pattern`` restricts the read to file names matching a glob (``*.gz``).
-    Raises ``ShortRecordError`` when a read line is narrower than required.
+    Raises ``ShortRecordError`` when a read line lacks one of the positions, or
+    has fewer than ``min_fields`` fields where that is given.
     """
     counts = field_pair_counts(spark, input_path, positions=positions, separator=separator,
                                delimiter=delimiter, min_fields=min_fields, pattern=pattern)

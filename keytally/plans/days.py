@@ -206,12 +206,18 @@ def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -
     Round ``d`` writes ``work_path/round=d`` from the previous round's folder
     and day ``d``'s lines. A round whose folder carries Spark's success marker
     is complete and is skipped, so a stopped replay resumes after its last
-    completed round; earlier rounds' folders are never touched.
+    completed round; earlier rounds' folders are never touched. A round that was
+    killed while writing is written again beside what it left, as ``round=d.2``
+    and so on.
     """
     previous = None
     for day in day_folders(spark, input_path):
-        target = f"{work_path.rstrip('/')}/round={day.isoformat()}"
-        if not has_success_marker(spark, target):
+        first = f"{work_path.rstrip('/')}/round={day.isoformat()}"
+        target, attempt = first, 1
+        while exists(spark, target) and not has_success_marker(spark, target):
+            attempt += 1
+            target = f"{first}.{attempt}"
+        if not exists(spark, target):
             # The round's folder is the next round's input; its kept rows are
             # not needed in memory.
             release(incremental_update(spark, previous, input_path, target,

@@ -18,8 +18,10 @@ from keytally.operators.sketches import (
     frequent_candidates,
     sketch_estimate,
 )
+from keytally.operators.records import keyed_lines
 from keytally.plans.counts import field_pair_counts, keyed_records
 from keytally.plans.days import folder_day, in_day_folder
+from keytally.sources.text import read_numbered_lines
 from keytally.reuse import keep
 
 
@@ -79,18 +81,18 @@ def sample_counts(spark: SparkSession, input_path: str, fraction: float = 0.01,
                   seed: int = 42) -> DataFrame:
     """``key, sampled, cnt_est`` from a Bernoulli sample of the lines.
 
-    Every line is validated before sampling (a filter below the sample reads
-    the checked key of every line), so a short line fails the job whether or
-    not it is drawn. The same seed and input give the same sample.
+    A line is drawn by a hash of the seed, its file and its position, so the
+    same seed and input give the same sample however Spark splits the files.
+    Every line is validated, so a short one fails the job whether or not it is
+    drawn.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    keyed = keyed_records(spark, input_path)
-    # Generated code computes a projected column only where it is used, so a
-    # key read after the sample would skip the width check of undrawn lines.
-    # A filter evaluates its condition on every row: validate there.
-    checked = keyed.where(F.col("key").isNotNull())
-    sampled = checked.sample(withReplacement=False, fraction=fraction, seed=seed)
+    keyed = keyed_lines(read_numbered_lines(spark, input_path), keep=("file_path", "line_no"))
+    place = F.pmod(F.xxhash64(F.lit(seed), "file_path", "line_no"), F.lit(1 << 53))
+    # One condition on the key and the draw: as two, the draw could be applied
+    # first, and the width of undrawn lines would never be checked.
+    sampled = keyed.where(F.when(F.col("key").isNotNull(), place < F.lit(int(fraction * (1 << 53)))))
     return (count_by_key(sampled, name="sampled")
             .select("key", "sampled", (F.col("sampled") / F.lit(fraction)).alias("cnt_est"))
             .orderBy("key"))

@@ -1,4 +1,4 @@
-"""Session settings the jobs are designed for, and the shared scratch folder.
+"""Session settings the jobs are designed for.
 
 On a cluster the session comes from the platform; ``build_session`` is for
 local runs and tests. The settings that matter for the jobs:
@@ -29,13 +29,3 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    return jsc_dir or None
-

@@ -7,7 +7,7 @@ from keytally.sources.text import (
     read_lines,
     read_numbered_lines,
     relative_path,
-    root_path,
+    uri_prefixes,
 )
 
 __all__ = [
@@ -20,5 +20,5 @@ __all__ = [
     "read_result_lines",
     "relative_path",
     "render_lines",
-    "root_path",
+    "uri_prefixes",
 ]

@@ -21,14 +21,13 @@ Scale notes:
   shuffling the lines. Within a Spark partition the lines of one file split
   arrive in file order, so a per-partition Arrow helper numbers them; only
   files big enough to be split need their earlier splits' line counts, which
-  come from a small aggregate over those files alone.
+  come from a small aggregate over the same files.
 """
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
@@ -47,26 +46,22 @@ HIDDEN_COMPONENT = r"(^|/)[_.]"
 _MAX_BROADCAST_OFFSETS = 1_000_000
 
 
-def root_path(path: str) -> str:
-    """The path part of a folder argument, absolute and without trailing '/'."""
-    parts = urlsplit(path)
-    if parts.scheme and len(parts.scheme) > 1:
-        p = parts.path or "/"
-    else:
-        p = os.path.abspath(path)
-    return p.rstrip("/") or "/"
-
-
-def qualified_root(spark: SparkSession, path: str) -> str | None:
-    """The folder's absolute path, percent-encoded as in the file URIs Spark reports."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        raw = str(hpath.getFileSystem(conf).makeQualified(hpath).toUri().getRawPath())
-    except Exception:
-        return None
-    return raw.rstrip("/") or None
+def uri_prefixes(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """What the URIs of the files under ``path`` begin with, percent-encoded, '/' included.
+
+    Below a glob, paths are relative to the folder before the first wildcard. A
+    local folder's URI may be written with one or three slashes.
+    """
+    plain = re.split(r"[*?\[{]", path, maxsplit=1)[0]
+    if plain != path:
+        plain = plain[:plain.rfind("/") + 1] or "."
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(plain)
+    uri = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toUri()
+    folder = str(uri.getRawPath()).rstrip("/") + "/"
+    if uri.getRawAuthority():
+        return (f"{uri.getScheme()}://{uri.getRawAuthority()}{folder}",)
+    return f"{uri.getScheme()}:{folder}", f"{uri.getScheme()}://{folder}"
 
 
 def _decode(encoded: Column) -> Column:
@@ -74,30 +69,18 @@ def _decode(encoded: Column) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def relative_path(uri: Column, root: str, root_uri: str | None = None) -> Column:
-    """Path of a scanned file relative to ``root``, decoded from Spark's file URI.
+def relative_path(uri: Column, prefixes: tuple[str, ...]) -> Column:
+    """The rest of a scanned file's URI after its folder (``uri_prefixes``), decoded.
 
-    ``root_uri`` is the folder's encoded absolute path (``qualified_root``):
-    the relative path is then the rest of the file URI after it, decoded only
-    when it holds a percent escape. Without it, the URI is decoded and the
-    root prefix removed.
+    A file that was named itself has its bare name.
     """
-    if root_uri:
-        # Small on purpose: this expression is inlined wherever the path is
-        # used (filters, projections), and large generated code runs slowly.
-        # The encoded root path follows the scheme and authority in the URI.
-        prefix = root_uri + "/"
-        at = F.locate(prefix, uri)
-        encoded = F.when(at > 0, F.substring(uri, at + len(prefix), F.lit(1 << 30))
-                         ).otherwise(F.substring_index(uri, "/", -1))
-        return F.when(encoded.contains("%"), _decode(encoded)).otherwise(encoded)
-    path_part = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    plain = _decode(path_part)
-    prefix = root if root.endswith("/") else root + "/"
-    return F.when(
-        plain.startswith(prefix),
-        F.substring(plain, F.lit(len(prefix) + 1), F.length(plain)),
-    ).otherwise(F.element_at(F.split(plain, "/"), -1))
+    # Small on purpose: this expression is inlined wherever the path is used
+    # (filters, projections), and large generated code runs slowly.
+    encoded = F.substring_index(uri, "/", -1)
+    for prefix in prefixes:
+        encoded = F.when(uri.startswith(prefix), F.substring(uri, len(prefix) + 1, 1 << 30)
+                         ).otherwise(encoded)
+    return F.when(encoded.contains("%"), _decode(encoded)).otherwise(encoded)
 
 
 def _scan(spark: SparkSession, path: str, pattern: str | None) -> DataFrame:
@@ -130,9 +113,8 @@ def read_lines(spark: SparkSession, path: str, *, pattern: str | None = None,
     ``keep_raw`` adds ``raw``, the undecoded line. Fails with PATH_NOT_FOUND
     when ``path`` does not exist.
     """
-    root = root_path(path)
     df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root, qualified_root(spark, path))
+    rel = relative_path(F.col("_metadata.file_path"), uri_prefixes(spark, path))
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     cols = [rel.alias("file_path"), decoded("value").alias("value")]
     if keep_raw:
@@ -185,38 +167,24 @@ def _bytes(value: str) -> int:
     return int(value)
 
 
-def _split_offsets(spark: SparkSession, path: str, pattern: str | None, path_filter,
-                   root: str, root_uri: str | None) -> DataFrame | None:
-    """Line counts of earlier splits, for splits that do not start a file.
-
-    Only files larger than the never-split size are read here; the size filter
-    is applied while listing, so in the common case of files smaller than a
-    split nothing is read and ``None`` is returned.
-    """
-    df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root, root_uri)
-    cond = _visible(rel, path_filter(rel) if path_filter else None)
-    cond = cond & (F.col("_metadata.file_size") > F.lit(_never_split_bytes(spark)))
-    splits = (df.where(cond)
-              .groupBy(F.col("_metadata.file_path").alias("_uri"),
-                       F.col("_metadata.file_block_start").alias("_start"))
+def _split_offsets(scan: DataFrame) -> DataFrame | None:
+    """For every split of ``scan``, the lines of its file before it; None if there is no split."""
+    splits = (scan.groupBy(F.col("_metadata.file_path").alias("_uri"),
+                           F.col("_metadata.file_block_start").alias("_start"))
               .agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("_uri").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (splits.select("_uri", "_start",
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-               .where(F.col("_start") > 0))
-    # One row per later split of a big file: small, but computed from a scan,
-    # so it is kept for the count and the join (recomputed from lineage if an
+    offsets = splits.select("_uri", "_start",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per split of a big file: small, but computed from a scan, so it
+    # is kept for the count and the join (recomputed from lineage if an
     # executor holding it is lost).
     offsets = keep(offsets)
-    n_offsets = offsets.count()
-    if n_offsets == 0:
+    count = offsets.count()
+    if not count:
         release(offsets)
         return None
-    if n_offsets <= _MAX_BROADCAST_OFFSETS:
-        return F.broadcast(offsets)
-    return offsets
+    return F.broadcast(offsets) if count <= _MAX_BROADCAST_OFFSETS else offsets
 
 
 def read_numbered_lines(spark: SparkSession, path: str, *, pattern: str | None = None,
@@ -226,41 +194,49 @@ def read_numbered_lines(spark: SparkSession, path: str, *, pattern: str | None =
     ``line_no`` is the 1-based position of the line in its file, counting every
     line. The numbering helper is marked non-deterministic so that no later
     filter is pushed below it and removes lines before they are counted.
+
+    Files that may be split are read apart from the small ones. Spark derives
+    the size of splits from all files of a scan, so the scan that counts the
+    lines of splits must select the same files as the one that numbers them. A
+    later split without a count fails the job.
     """
-    root = root_path(path)
-    root_uri = qualified_root(spark, path)
-    df = _scan(spark, path, pattern)
-    rel = relative_path(F.col("_metadata.file_path"), root, root_uri)
-    cond = _visible(rel, path_filter(rel) if path_filter else None)
+    prefixes = uri_prefixes(spark, path)
+    rel = relative_path(F.col("_metadata.file_path"), prefixes)
+    visible = _visible(rel, path_filter(rel) if path_filter else None)
+    large = F.col("_metadata.file_size") > F.lit(_never_split_bytes(spark))
     index = _index_in_split.asNondeterministic()
-    numbered = df.where(cond).select(
-        rel.alias("file_path"),
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        index(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_idx"),
-        F.col("value").alias("_raw"),
-    )
-    offsets = _split_offsets(spark, path, pattern, path_filter, root, root_uri)
-    if offsets is None:
-        line_no = F.col("_idx") + 1
-    else:
-        numbered = numbered.join(offsets, ["_uri", "_start"], "left")
-        line_no = F.col("_idx") + 1 + F.coalesce(F.col("_offset"), F.lit(0))
-    cols = [F.col("file_path"), line_no.alias("line_no"), decoded("_raw").alias("value")]
+
+    def numbered(files: Column) -> DataFrame:
+        return _scan(spark, path, pattern).where(visible & files).select(
+            rel.alias("file_path"),
+            F.col("_metadata.file_path").alias("_uri"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            index(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_idx"),
+            F.col("value").alias("_raw"))
+
+    offsets = _split_offsets(_scan(spark, path, pattern).where(visible & large))
+    lines = numbered(~large).withColumn("_before", F.lit(0).cast("bigint"))
+    if offsets is not None:
+        missing = F.raise_error(F.concat(F.lit("no line count for an earlier part of "), "file_path"))
+        offset = F.when(F.col("_start") == 0, F.lit(0)).otherwise(
+            F.coalesce("_offset", missing.cast("bigint")))
+        lines = lines.unionByName(numbered(large).join(offsets, ["_uri", "_start"], "left")
+                                  .withColumn("_before", offset).drop("_offset"))
+    cols = [F.col("file_path"), (F.col("_idx") + 1 + F.col("_before")).alias("line_no"),
+            decoded("_raw").alias("value")]
     if keep_raw:
         cols.append(F.col("_raw").alias("raw"))
-    return numbered.select(*cols)
+    return lines.select(*cols)
 
 
 def list_files(spark: SparkSession, path: str, *, pattern: str | None = None,
                path_filter=None) -> DataFrame:
     """Visible files under ``path`` without reading them: ``file_path, length, modified``."""
-    root = root_path(path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(path)
-    rel = relative_path(F.col("_metadata.file_path"), root, qualified_root(spark, path))
+    rel = relative_path(F.col("_metadata.file_path"), uri_prefixes(spark, path))
     cond = _visible(rel, path_filter(rel) if path_filter else None)
     return df.where(cond).select(rel.alias("file_path"), "length",
                                  F.col("modificationTime").alias("modified"))

@@ -30,19 +30,28 @@ from keytally.functions.fields import count_fields, has_min_fields
 from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.sources.results import parse_result_line
-from keytally.sources.text import HIDDEN_COMPONENT, qualified_root, relative_path, root_path
+from keytally.sources.text import HIDDEN_COMPONENT, relative_path, uri_prefixes
 from keytally.streaming.numbering import finish_numbering, number_batch_lines
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming ``file_path, value`` (plus file metadata) of files arriving in ``folder``."""
+#: A century: no file is too old to be read.
+MAX_FILE_AGE = "36500d"
+
+
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Streaming ``file_path, value`` (plus file metadata) of files arriving in ``folder``.
+
+    Files whose modification time lies more than ``max_file_age`` behind the
+    newest one are never read. A shorter age lets the query forget the names of
+    older files, at the price of losing files that arrive later than that.
+    """
     reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false").option("maxFileAge", max_file_age))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     raw = reader.load(folder)
-    rel = relative_path(F.col("_metadata.file_path"), root_path(folder),
-                        qualified_root(spark, folder))
+    rel = relative_path(F.col("_metadata.file_path"), uri_prefixes(spark, folder))
     return raw.select(rel.alias("file_path"),
                       F.col("_metadata.file_path").alias("_uri"),
                       F.col("_metadata.file_block_start").alias("_start"),
