@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = "_block"
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores after it as it takes to differ from all columns."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -19,11 +24,11 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int = 8 << 20) -> DataFrame:
-    """``docs`` with the number of a block of about ``block_bytes`` of text in ``_block``.
+def in_blocks(docs: DataFrame, name: str, total_bytes: int, block_bytes: int = 8 << 20) -> DataFrame:
+    """``docs`` with the number of a block of about ``block_bytes`` of text in column ``name``.
 
     The number depends on the id and text of a row, so that it comes out the
     same when a task runs again, and rows without an id spread as well.
     """
     blocks = total_bytes // block_bytes + 1
-    return docs.withColumn(BLOCK, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    return docs.withColumn(name, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))

@@ -77,8 +77,9 @@ def counts(text: bytes) -> list[int]:
 def measures(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """``doc_id, lang`` and all of ``COUNTS`` and ``MEASURES`` for every row; a null text is empty.
 
-    The entropy is that of the pieces in bits, as a share of the largest that
-    their number allows. Measures of a text without pieces are null.
+    The entropy is that of the pieces in windows of 128 to 255, the last of them
+    included, as a share of the largest possible, so texts of any length
+    compare. Measures of a text without pieces are null.
     """
     def measured(texts: list[bytes]) -> Iterator[list]:
         pieces, is_byte, ranks = tokenizers(files)
@@ -88,9 +89,11 @@ def measures(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
                 row, total = [*counts(text), len(ids)], len(ids)
                 if total:
                     ids = np.array(ids)
-                    share = np.bincount(ids)[np.unique(ids)] / total
+                    windows = max(1, total // 128)
+                    _, times = np.unique(np.arange(total) * windows // total * len(is_byte) + ids, return_counts=True)
+                    entropy = -(times / total * np.log2(times * windows / total)).sum()
                     row += [len(own) / total, len(own) / len(ranks.encode_ordinary(own)), float(is_byte[ids].mean()),
-                            float(-(share * np.log2(share)).sum() / np.log2(total)) if total > 1 else 0.0]
+                            float(entropy / np.log2(total / windows)) if total > 1 else 0.0]
                 else:
                     row += [None] * len(MEASURES)
                 yield row
@@ -128,7 +131,7 @@ def judged(measured: DataFrame, *, least_words: int = 10, most_repeated: float =
     def inside(name: str) -> Column:
         low, middle, high = (F.col(f"_{name}")[at] for at in range(3))
         spread = F.greatest(high - low, 0.02 * middle, F.lit(0.002))
-        return F.abs(F.col(name) - middle) <= width * spread * F.sqrt(1 + short / F.col("n_pieces"))
+        return F.abs(F.col(name) - middle) <= width * spread * F.sqrt(1 + short / F.greatest("n_pieces", F.lit(1)))
 
     fits = reduce(Column.__and__, map(inside, MEASURES))
     return rows.join(bands, "_lang", "left").withColumn(

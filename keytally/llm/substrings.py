@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from keytally.llm.blocks import BLOCK, in_blocks, text_bytes
+from keytally.llm.blocks import free_name, in_blocks, text_bytes
 from keytally.llm.texts import table, utf8
 
 WINDOW_WORDS = 35
@@ -183,7 +183,8 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
     sketch: Broadcast[np.ndarray] = docs.sparkSession.sparkContext.broadcast(
         repeated_cells(docs, window, width))
     added = ["n_words", "n_removed"] if counts else []
-    blocks = in_blocks(docs.drop(*added), size)
+    block = free_name(docs, "block")
+    blocks = in_blocks(docs.drop(*added), block, size)
     text = blocks.columns.index("text")
 
     def windows(group: pa.Table) -> pa.Table:
@@ -196,7 +197,7 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
         new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         places = np.flatnonzero(new)
         return pa.table({
-            BLOCK: pa.array(np.full(len(places), group[BLOCK][0].as_py())),
+            block: pa.array(np.full(len(places), group[block][0].as_py())),
             "first": first[places].view(np.int64), "second": second[places].view(np.int64),
             "copies": np.diff(places, append=len(first))})
 
@@ -218,19 +219,19 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
             all_words.append(len(words))
             removed.append(int(gone.sum()))
         kept = pc.if_else(column.is_valid(), pa.array(texts, pa.binary()), None).cast(column.type)
-        group = group.set_column(text, "text", kept).drop_columns([BLOCK])
+        group = group.set_column(text, "text", kept).drop_columns([block])
         for name, values in zip(added, (all_words, removed)):
             group = group.append_column(name, pa.array(values, pa.int64()))
         return group
 
     again = Window.partitionBy("first", "second")
-    repeated = (blocks.groupBy(BLOCK).applyInArrow(
-                    windows, f"{BLOCK} long, first long, second long, copies long")
+    repeated = (blocks.groupBy(block).applyInArrow(
+                    windows, f"{block} long, first long, second long, copies long")
                 .withColumn("copies", F.sum("copies").over(again)).where("copies > 1").drop("copies"))
-    schema = blocks.drop(BLOCK).schema
+    schema = blocks.drop(block).schema
     for name in added:
         schema = schema.add(name, LongType())
-    return blocks.groupBy(BLOCK).cogroup(repeated.groupBy(BLOCK)).applyInArrow(remove, schema)
+    return blocks.groupBy(block).cogroup(repeated.groupBy(block)).applyInArrow(remove, schema)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
