@@ -82,7 +82,11 @@ def with_first_copy(pages: DataFrame, least_bytes: int) -> DataFrame:
     # only payloads that occur more than once have to meet their pages again.
     first = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-             .where("copies > 1"))
+             .where("copies > 1").drop("copies"))
+    # As a table its size is known, so Spark sends a small one to the pages and shuffles only for a large one.
+    target = new_folder(pages.sparkSession, "copied-payloads")
+    first.write.parquet(target)
+    first = pages.sparkSession.read.parquet(target)
     return rows.join(first, "digest", "left").select(
         "page_id", "url", "payload",
         F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
