@@ -36,10 +36,11 @@ WEIGHT_POSITION = 3
 def keyed_records(spark: SparkSession, input_path: str, *,
                   positions: Sequence[int] = DEFAULT_POSITIONS, separator: str = "*",
                   delimiter: str = ",", min_fields: int | None = RECORD_WIDTH,
-                  pattern: str | None = None, path_filter=None,
+                  pattern: str | None = None, path_filter=None, subfolder: str | None = None,
                   keep: Sequence[str] = (), weight_position: int | None = None) -> DataFrame:
     """Every read line as its ``key`` (plus ``keep`` columns); short lines fail the job."""
-    lines = read_lines(spark, input_path, pattern=pattern, path_filter=path_filter)
+    lines = read_lines(spark, input_path, pattern=pattern, path_filter=path_filter,
+                       subfolder=subfolder)
     return keyed_lines(lines, positions, separator, delimiter, min_fields, keep,
                        weight_position)
 

@@ -8,6 +8,7 @@ filter is evaluated while listing, so other files are never opened.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from keytally.reuse import keep, release
 from keytally.sinks.kv_text import read_kv_text
 from keytally.sinks.tables import replace_partitions
 from keytally.sources.results import parse_result_line
-from keytally.sources.text import list_files, read_lines
+from keytally.sources.text import WILDCARD, list_files, read_lines
 
 DAY_FOLDER = r"^dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -33,12 +34,9 @@ def folder_day(rel: Column) -> Column:
     return F.when(rel.rlike(DAY_FOLDER), F.try_to_date(F.substring(rel, 4, 10)))
 
 
-def in_day_folder(day: dt.date | None = None):
-    """Path filter: files under any ``dt=`` folder, or under the one of ``day``."""
-    if day is None:
-        return lambda rel: rel.rlike(DAY_FOLDER)
-    prefix = f"dt={day.isoformat()}/"
-    return lambda rel: rel.startswith(prefix)
+def in_day_folder(rel: Column) -> Column:
+    """Path filter: files under any ``dt=`` folder."""
+    return rel.rlike(DAY_FOLDER)
 
 
 @dataclass
@@ -77,7 +75,7 @@ def count_by_day(spark: SparkSession, input_path: str, output_path: str | None =
     folder only days without a folder are added; existing day folders are
     refused and left untouched.
     """
-    lines = read_lines(spark, input_path, path_filter=in_day_folder())
+    lines = read_lines(spark, input_path, path_filter=in_day_folder)
     wide = has_min_fields("value", ",", min_fields)
     key = F.when(wide, F.concat(nth_field("value", ",", 6), F.lit("*"), nth_field("value", ",", 7)))
     grouped = keep(lines.select(folder_day(F.col("file_path")).alias("day"), key.alias("key"),
@@ -145,28 +143,26 @@ def count_field_pairs_by_day(spark: SparkSession, input_path: str,
 def cumulative_by_day(per_day: DataFrame) -> DataFrame:
     """Running totals: for each day and each key seen on or before it, counts so far.
 
-    Every key is expanded over the days from its first appearance on (those
-    rows are the output itself), then a window partitioned by key sums in day
-    order; a window partition never holds more rows than there are days.
+    One window per key gives the total after each of its days and the key's
+    next day; the total then stands for all days in between. A window partition
+    never holds more rows than there are days.
     """
-    days = per_day.select("day").distinct()
-    first = per_day.groupBy("key").agg(F.min("day").alias("first_day"))
+    by_day = Window.partitionBy("key").orderBy("day")
+    totals = per_day.select(
+        "key", "day", F.lead("day").over(by_day).alias("next_day"),
+        F.sum("cnt").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"))
     last_day = per_day.agg(F.max("day")).scalar()
-    grid = first.select("key", F.explode(
-        F.sequence("first_day", last_day, F.expr("INTERVAL 1 DAY"))).alias("day"))
-    # The day list is bounded by the calendar: one row per dt folder.
-    grid = grid.join(F.broadcast(days), "day")
-    filled = grid.join(per_day, ["day", "key"], "left").select(
-        "day", "key", F.coalesce("cnt", F.lit(0)).alias("cnt"))
-    running = Window.partitionBy("key").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (filled.select("day", "key", F.sum("cnt").over(running).alias("cnt"))
-            .orderBy("day", "key"))
+    until = F.coalesce(F.date_sub("next_day", 1), last_day)
+    standing = totals.select("key", "cnt", F.explode(F.sequence("day", until)).alias("day"))
+    # The list of days is bounded by the calendar: one per dt folder.
+    days = per_day.select("day").distinct()
+    return (standing.join(F.broadcast(days), "day", "left_semi")
+            .select("day", "key", "cnt").orderBy("day", "key"))
 
 
 def count_day(spark: SparkSession, input_path: str, day: dt.date) -> DataFrame:
     """``day, key, cnt`` of one ``dt=`` folder; a short line fails the job."""
-    keyed = keyed_records(spark, input_path, path_filter=in_day_folder(day))
+    keyed = keyed_records(spark, input_path, subfolder=f"dt={day.isoformat()}")
     return (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.lit(day).alias("day"), "key", "cnt"))
 
@@ -193,11 +189,21 @@ def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
-    """Dates of the ``dt=`` folders holding visible files, ascending (listing only)."""
-    files = list_files(spark, input_path, path_filter=in_day_folder())
-    days = files.select(folder_day(F.col("file_path")).alias("day")).where(
-        F.col("day").isNotNull()).distinct()
-    return sorted(r["day"] for r in days.collect())
+    """Dates of the ``dt=`` folders, ascending, from the names directly below ``input_path``."""
+    if WILDCARD.search(input_path) or not exists(spark, input_path):
+        # Below a glob the folders follow from the files; a missing folder fails here.
+        files = list_files(spark, input_path, path_filter=in_day_folder)
+        days = files.select(folder_day(F.col("file_path")).alias("day")).where(
+            F.col("day").isNotNull()).distinct()
+        return sorted(r["day"] for r in days.collect())
+    found = []
+    for name in child_names(spark, input_path):
+        if re.match(DAY_FOLDER, f"{name}/"):
+            try:
+                found.append(dt.date.fromisoformat(name[len("dt="):]))
+            except ValueError:
+                continue
+    return sorted(found)
 
 
 def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -> DataFrame:
@@ -221,7 +227,7 @@ def replay_daily_updates(spark: SparkSession, input_path: str, work_path: str) -
             # The round's folder is the next round's input; its kept rows are
             # not needed in memory.
             release(incremental_update(spark, previous, input_path, target,
-                                       path_filter=in_day_folder(day)))
+                                       subfolder=f"dt={day.isoformat()}"))
         previous = target
     if previous is None:
         return spark.createDataFrame([], "key string, cnt bigint")

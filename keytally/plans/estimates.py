@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.operators.counting import count_by_key, total
+from keytally.operators.counting import count_by_key
 from keytally.operators.sketches import (
     HLL_LG_K,
     distinct_sketch,
@@ -22,7 +22,6 @@ from keytally.operators.records import keyed_lines
 from keytally.plans.counts import field_pair_counts, keyed_records
 from keytally.plans.days import folder_day, in_day_folder
 from keytally.sources.text import read_numbered_lines
-from keytally.reuse import keep
 
 
 def approx_distinct_keys(spark: SparkSession, input_path: str,
@@ -54,27 +53,17 @@ def approx_heavy_hitters(spark: SparkSession, input_path: str, threshold: float
                          error: float = 0.001) -> DataFrame:
     """``key, cnt_est`` of every key with at least ``threshold`` of the lines.
 
-    Pass 1 runs a frequent-items sketch with a bounded number of counters per
-    task (merged across tasks) and keeps its best ``10 / threshold`` keys: a
-    superset of the keys at the threshold. Pass 2 counts those candidates
-    exactly, together with ``n``, by tagging lines through a broadcast of the
-    bounded candidate set. So ``cnt_est`` is the exact count (within the
-    allowed ``cnt <= cnt_est <= cnt + error * n``), and the cut at
-    ``threshold * n`` is exact. Memory per task is bounded by the counters.
+    One pass fills a frequent-items sketch with a bounded number of counters
+    per task (merged across tasks) and counts the lines ``n``. ``cnt_est`` is
+    never below a key's count and at most ``error * n`` above it, so the cut
+    loses no key at the threshold and lets none in from below
+    ``(threshold - error) * n``.
     """
     if not 0 < error < threshold <= 1:
         raise ValueError("need 0 < error < threshold <= 1")
-    keyed = keyed_records(spark, input_path)
-    candidates = frequent_candidates(keyed, threshold, error).withColumn(
-        "candidate", F.lit(True))
-    # At most ceil(10 / threshold) candidate keys: a proven bound, safe to broadcast.
-    tagged = keyed.join(F.broadcast(candidates), "key", "left")
-    grouped = keep(tagged.groupBy(F.when(F.col("candidate"), F.col("key")).alias("key"))
-                   .agg(F.count(F.lit(1)).alias("cnt")))
-    n = total(grouped, "cnt")
-    return (grouped.where(F.col("key").isNotNull() & (F.col("cnt") >= F.lit(threshold) * n))
-            .select("key", F.col("cnt").alias("cnt_est"))
-            .orderBy(F.col("cnt_est").desc(), F.col("key").asc()))
+    frequent = frequent_candidates(keyed_records(spark, input_path), threshold, error)
+    return (frequent.where(F.col("cnt_est") >= F.lit(threshold) * F.col("n"))
+            .select("key", "cnt_est").orderBy(F.col("cnt_est").desc(), F.col("key").asc()))
 
 
 def sample_counts(spark: SparkSession, input_path: str, fraction: float = 0.01,
@@ -134,7 +123,7 @@ def approx_distinct_keys_by_day(spark: SparkSession, input_path: str,
     day sketches, without reading the lines again. The running union walks one
     row per day, a table bounded by the calendar.
     """
-    keyed = keyed_records(spark, input_path, path_filter=in_day_folder(), keep=("file_path",))
+    keyed = keyed_records(spark, input_path, path_filter=in_day_folder, keep=("file_path",))
     per_day = (keyed.select(folder_day(F.col("file_path")).alias("day"), "key")
                .where(F.col("day").isNotNull())
                .groupBy("day")

@@ -35,12 +35,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from keytally.fs import exists
 from keytally.functions.utf8 import decoded
 from keytally.reuse import keep, release
 
 # A path component starting with '_' or '.' marks a hidden file or folder.
 HIDDEN_COMPONENT = r"(^|/)[_.]"
 
+WILDCARD = re.compile(r"[*?\[{]")
+
 # Split offsets are joined by broadcast only up to this many rows; beyond it
 # the join is left to a shuffle join.
 _MAX_BROADCAST_OFFSETS = 1_000_000
@@ -52,7 +55,7 @@ def uri_prefixes(spark: SparkSession, path: str) -> tuple[str, ...]:
     Below a glob, paths are relative to the folder before the first wildcard. A
     local folder's URI may be written with one or three slashes.
     """
-    plain = re.split(r"[*?\[{]", path, maxsplit=1)[0]
+    plain = WILDCARD.split(path, maxsplit=1)[0]
     if plain != path:
         plain = plain[:plain.rfind("/") + 1] or "."
     jvm = spark.sparkContext._jvm
@@ -105,17 +108,25 @@ def _visible(rel: Column, path_filter: Column | None) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str, *, pattern: str | None = None,
-               path_filter=None, keep_raw: bool = False) -> DataFrame:
+               path_filter=None, subfolder: str | None = None, keep_raw: bool = False) -> DataFrame:
     """Lines of every visible file under ``path``: ``file_path, value``.
 
     ``pattern`` is a glob on file names (``*.gz``); ``path_filter`` is a function
     from the relative-path column to a condition, evaluated at listing time.
-    ``keep_raw`` adds ``raw``, the undecoded line. Fails with PATH_NOT_FOUND
+    ``subfolder`` names a folder directly below ``path``: only its files are
+    listed and read, with paths still relative to ``path``; without such a
+    folder there are no lines. ``keep_raw`` adds ``raw``, the undecoded line. Fails with PATH_NOT_FOUND
     when ``path`` does not exist.
     """
-    df = _scan(spark, path, pattern)
     rel = relative_path(F.col("_metadata.file_path"), uri_prefixes(spark, path))
     cond = _visible(rel, path_filter(rel) if path_filter else None)
+    listed = path
+    if subfolder:
+        cond &= rel.startswith(f"{subfolder}/")
+        below = f"{path.rstrip('/')}/{subfolder}"
+        if not WILDCARD.search(path) and exists(spark, below):
+            listed = below
+    df = _scan(spark, listed, pattern)
     cols = [rel.alias("file_path"), decoded("value").alias("value")]
     if keep_raw:
         cols.append(F.col("value").alias("raw"))

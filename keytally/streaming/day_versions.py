@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytally.fs import exists
+from keytally.fs import child_names
 from keytally.operators.records import keyed_lines
 from keytally.plans.days import folder_day
 from keytally.reuse import keep, release
@@ -34,22 +34,30 @@ from keytally.streaming.file_counts import watch_lines
 TABLE_SCHEMA = "key STRING, cnt BIGINT, day DATE, v BIGINT"
 
 
+def newest_folders(spark: SparkSession, table_path: str, days: list[dt.date] | None = None,
+                   before: int | None = None) -> list[str]:
+    """The folder of each day's highest version (optionally below ``before``), found by name."""
+    names = ([name for name in child_names(spark, table_path) if name.startswith("day=")]
+             if days is None else [f"day={day.isoformat()}" for day in days])
+    found = []
+    for name in names:
+        folder = f"{table_path.rstrip('/')}/{name}"
+        versions = [int(version[len("v="):]) for version in child_names(spark, folder)
+                    if version.startswith("v=")]
+        versions = [version for version in versions if before is None or version < before]
+        if versions:
+            found.append(f"{folder}/v={max(versions)}")
+    return found
+
+
 def latest_versions(spark: SparkSession, table_path: str, days: list[dt.date] | None = None,
                     before: int | None = None) -> DataFrame:
-    """``day, key, cnt`` of each day's highest version (optionally below ``before``).
-
-    The schema is given, so a table folder left without committed files (a
-    first batch that failed while writing) reads as empty.
-    """
-    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-    if days is not None:
-        table = table.where(F.col("day").isin(days))
-    if before is not None:
-        table = table.where(F.col("v") < before)
-    # One row per day: bounded by the calendar, so the join is broadcast.
-    newest = table.groupBy("day").agg(F.max("v").alias("v"))
-    return (table.join(F.broadcast(newest), ["day", "v"])
-            .select(F.col("day").cast("date").alias("day"), "key", "cnt"))
+    """``day, key, cnt`` of each day's highest version; older versions are not opened."""
+    folders = newest_folders(spark, table_path, days, before)
+    if not folders:
+        return spark.createDataFrame([], "day DATE, key STRING, cnt BIGINT")
+    return (spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(*folders)
+            .select("day", "key", "cnt"))
 
 
 def day_version_writer(table_path: str):
@@ -63,11 +71,9 @@ def day_version_writer(table_path: str):
             days = sorted(r["day"] for r in counts.select("day").distinct().collect())
             if not days:
                 return
-            merged = counts
-            if exists(spark, table_path):
-                earlier = latest_versions(spark, table_path, days, before=batch_id)
-                merged = (earlier.unionByName(counts).groupBy("day", "key")
-                          .agg(F.sum("cnt").alias("cnt")))
+            earlier = latest_versions(spark, table_path, days, before=batch_id)
+            merged = (earlier.unionByName(counts).groupBy("day", "key")
+                      .agg(F.sum("cnt").alias("cnt")))
             (merged.withColumn("v", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "v").parquet(table_path))

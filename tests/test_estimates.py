@@ -64,14 +64,28 @@ def test_candidates_cover_every_heavy_key(spark):
     assert {k for k, c in exact.items() if c >= 0.009 * len(keys)} <= candidates
 
 
+def test_heavy_hitters_among_more_keys_than_counters(spark, tmp_path):
+    """60,000 keys that occur once, so every task's sketch has to drop some."""
+    frequent = {"A,buy": 3000, "B,buy": 900, "C,buy": 400}
+    keys = [f"P{i},ret" for i in range(60_000)] + [key for key, cnt in frequent.items() for _ in range(cnt)]
+    random.Random(11).shuffle(keys)
+    for part in range(4):
+        write_file(tmp_path / "in" / f"{part}.csv", b"".join(P + key.encode() + b"\n" for key in keys[part::4]))
+    result = approx_heavy_hitters(spark, str(tmp_path / "in"), 0.01, 0.001)
+    got = [(row["key"], row["cnt_est"]) for row in result.collect()]
+    assert [key for key, _ in got] == ["A*buy", "B*buy"]
+    assert all(cnt <= est <= cnt + 0.001 * len(keys) for (_, est), cnt in zip(got, (3000, 900), strict=True))
+    assert result._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_distinct_estimate_is_close_and_combines(spark, tmp_path):
     exact = _skewed(tmp_path, n=30000)
     row = approx_distinct_keys(spark, str(tmp_path / "in")).collect()[0]
     assert row["n_lines"] == sum(exact.values())
     assert abs(row["n_keys_est"] - len(exact)) <= 0.05 * len(exact)
-    halves = key_sketches(spark, str(tmp_path / "in")).unionByName(
-        key_sketches(spark, str(tmp_path / "in")))
-    combined = combine_key_sketches(halves).collect()[0]
+    plain, packed = (key_sketches(spark, str(tmp_path / "in" / f"*.{kind}")) for kind in ("csv", "gz"))
+    combined = combine_key_sketches(plain.unionByName(packed)).collect()[0]
+    assert combined["n_lines"] == row["n_lines"]
     assert combined["n_keys_est"] == pytest.approx(row["n_keys_est"])
 
 
