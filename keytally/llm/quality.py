@@ -36,6 +36,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MEASURES = ("chars_per_piece", "chars_per_token", "byte_share", "piece_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_pieces")
 REPEAT_WORDS = 5
+JOIN_PARTS = 256
 
 
 def vocabularies(folder: str | None = None) -> tuple[bytes, bytes]:
@@ -134,7 +135,10 @@ def judged(measured: DataFrame, *, least_words: int = 10, most_repeated: float =
         return F.abs(F.col(name) - middle) <= width * spread * F.sqrt(1 + short / F.greatest("n_pieces", F.lit(1)))
 
     fits = reduce(Column.__and__, map(inside, MEASURES))
-    return rows.join(bands, "_lang", "left").withColumn(
+    # One language may hold most rows: its band is repeated, so that they are joined in parts.
+    bands = bands.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(JOIN_PARTS)).cast("int"))
+    return rows.join(bands, ["_lang", "_part"], "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False))).select(*measured.columns, "base_failed", "kept")
 
 
