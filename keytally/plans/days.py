@@ -189,7 +189,7 @@ def read_day_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
-    """Dates of the ``dt=`` folders, ascending, from the names directly below ``input_path``."""
+    """Dates of the ``dt=`` folders with a visible entry, ascending, from names alone."""
     if WILDCARD.search(input_path) or not exists(spark, input_path):
         # Below a glob the folders follow from the files; a missing folder fails here.
         files = list_files(spark, input_path, path_filter=in_day_folder)
@@ -198,7 +198,8 @@ def day_folders(spark: SparkSession, input_path: str) -> list[dt.date]:
         return sorted(r["day"] for r in days.collect())
     found = []
     for name in child_names(spark, input_path):
-        if re.match(DAY_FOLDER, f"{name}/"):
+        if re.match(DAY_FOLDER, f"{name}/") and any(
+                not entry.startswith(("_", ".")) for entry in child_names(spark, f"{input_path.rstrip('/')}/{name}")):
             try:
                 found.append(dt.date.fromisoformat(name[len("dt="):]))
             except ValueError:
