@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from keytally.llm import language, quality, scoring
+from keytally.llm.attention import AttentionModel
 from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
 from keytally.llm.packing import pack, pack_group
@@ -186,6 +187,30 @@ def test_word_scores_use_counts_of_the_training_texts(docs, tokenizer):
     assert all(row.score < 0 for row in rows)
 
 
+def test_model_learns_from_every_id_of_the_training_texts(docs, tokenizer, monkeypatch):
+    encoder, given, train = WordEncoder(tokenizer), [], scoring.train
+    monkeypatch.setattr(scoring, "train", lambda docs, counts, *rest: given.append(counts) or train(docs, counts, *rest))
+    scoring.scored(docs, F.lit(True), tokenizer)
+    expected = Counter()
+    texts = [(row[1] or "").encode() for row in made_up_docs()]
+    for _, ids in encoder.encode_words(texts):
+        expected.update(np.frombuffer(b"".join(word or scoring.END_ID for word in [*ids, b""]), "<u4").tolist())
+    assert {place: given[0][place] for place in np.flatnonzero(given[0])} == expected
+
+    inputs, owners, following = scoring.aligned([[ids] for ids in encoder.encode(texts)])
+    fitted, plain = (train(docs, given[0], tokenizer, rounds=rounds, block_bytes=8000, least_steps=100)
+                     for rounds in (3, 0))
+    assert fitted.log10(inputs, owners, following).mean() > plain.log10(inputs, owners, following).mean() + 0.1
+
+
+def test_fitting_passes_over_no_id():
+    model, seen = AttentionModel.untrained(np.ones(9000, dtype=int), np.zeros(9000, dtype=bool), 0), []
+    model.gradients = lambda ids, *_: seen.extend(ids.tolist()) or {}
+    ids = np.arange(9000)
+    model.fit(ids, ids * 0, ids, batch=16)
+    assert sorted(seen) == ids.tolist()
+
+
 def test_quality_counts(docs):
     rows = {row.doc_id: row for row in quality.judged(quality.measures(docs, quality.vocabularies())).collect()}
     assert (rows[63].n_words, rows[63].n_symbols, rows[63].word_chars) == (3, 3, 6)
