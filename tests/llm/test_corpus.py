@@ -211,6 +211,11 @@ def test_fitting_passes_over_no_id():
     assert sorted(seen) == ids.tolist()
 
 
+def test_frequent_ids_are_predicted_one_by_one():
+    model = AttentionModel.untrained(np.arange(9000, 0, -1), np.arange(9000) % 2 == 0, 0)
+    assert np.bincount(model.classes)[model.classes[:160]].tolist() == [1] * 160
+
+
 def test_quality_counts(docs):
     rows = {row.doc_id: row for row in quality.judged(quality.measures(docs, quality.vocabularies())).collect()}
     assert (rows[63].n_words, rows[63].n_symbols, rows[63].word_chars) == (3, 3, 6)
