@@ -112,7 +112,7 @@ def measures(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
         + ", ".join([f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]))
 
 
-def judged(measured: DataFrame, *, least_words: int = 10, most_repeated: float = 0.2, width: float = 6.0,
+def judged(measured: DataFrame, *, least_words: int = 10, most_repeated: float = 0.2, width: float = 3.0,
            short: int = 200) -> DataFrame:
     """Rows of ``measures`` with ``base_failed`` and ``kept``.
 

@@ -224,6 +224,14 @@ def test_quality_counts(docs):
     assert rows[64].kept
 
 
+def test_bands_reject_most_documents_labelled_bad(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    rows = quality.judged(quality.measures(docs, quality.vocabularies())).where("not base_failed")
+    kept = {row.quality: row.share for row in rows.join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.2 and kept[1] > 0.95
+
+
 def test_forward_backward_equals_enumeration():
     random = np.random.default_rng(1)
     emissions, transitions, starts = random.normal(size=(600, 3)), random.normal(size=(3, 3)), [0, 1, 70, 300]
