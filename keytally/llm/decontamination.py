@@ -60,28 +60,28 @@ class PatternSearch:
             step = shift.get(last, farthest)
             if not step:
                 items = self.buckets[last].get(tuple(words[end - length:end]))
-                if items:
+                if items is not None:
                     yield end - length, items
                 step = 1
             end += step
 
 
 @lru_cache(maxsize=2)
-def searches(items: tuple[tuple[str, bytes], ...], window: int) -> list[PatternSearch]:
+def searches(items: tuple[tuple[str | None, bytes], ...], window: int) -> list[PatternSearch]:
     """A search per pattern length: items of fewer than ``window`` words are one pattern each."""
     patterns: dict[int, dict] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = words_of(text)
         length = min(window, len(words))
         for start in range(len(words) - length + 1) if length else ():
-            patterns[length][tuple(words[start:start + length])].add(item)
+            patterns[length][tuple(words[start:start + length])].update([] if item is None else [item])
     return [PatternSearch(length, own) for length, own in patterns.items()]
 
 
-def parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[tuple[str, bytes], ...]]:
-    """The items of ``benchmark`` in parts of about ``part_bytes`` of text, one at a time."""
+def parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[tuple[str | None, bytes], ...]]:
+    """The items of ``benchmark`` that have a text, in parts of about ``part_bytes`` of text, one at a time."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                            F.col("text").cast("binary").alias("text")).dropna()
+                            F.col("text").cast("binary").alias("text")).dropna(subset="text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = total // part_bytes + 1
     for part in range(number):
@@ -118,8 +118,8 @@ def matches(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW_WORDS
     Adds ``match_words`` (words of the text), ``match_starts`` and
     ``match_ends`` (ranges of words, in order and apart from each other) and
     ``match_items`` (ids of the items as strings, sorted), in place of columns
-    with these names. A null text has no words. Items without an id or words
-    match nothing.
+    with these names. A null text has no words. Items without words match
+    nothing; those without an id mark ranges but add nothing to ``match_items``.
     """
     def search(items: tuple):
         def compute():
@@ -166,4 +166,4 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("match_words").alias("n_words"), n_hit.alias("n_hit"),
         F.size("match_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("match_items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.size("match_items") > 0).alias("contaminated"))
+        (F.size("match_starts") > 0).alias("contaminated"))

@@ -172,6 +172,14 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
     assert without_benchmark(docs, benchmark).count() == sum(n for key, n in expected.items() if not key[2])
 
 
+def test_benchmark_items_without_an_id_mark_words(spark, docs):
+    passage = " ".join(words_of(made_up_docs()[30][1])[:20])
+    benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    found = {row.doc_id: row for row in matches(docs, benchmark).collect()}[40]
+    assert (found.match_starts, found.match_ends, found.match_items) == ([0], [20], [])
+    assert 40 not in {row.doc_id for row in without_benchmark(docs, benchmark).collect()}
+
+
 def test_word_scores_use_counts_of_the_training_texts(docs, tokenizer):
     training = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 != 2
     rows = scoring.scored(docs, training, tokenizer).collect()
