@@ -8,9 +8,15 @@
     python -m keytally update OUTPUT INPUT RESULT_FOLDER [RESULT_FOLDER ...]
     python -m keytally by-day INPUT OUTPUT
     python -m keytally quarantine INPUT OUTPUT QUARANTINE [--min-fields 8]
+    python -m keytally distinct INPUT OUTPUT
+    python -m keytally compact INPUT OUTPUT
+    python -m keytally sample INPUT OUTPUT [--lines 10]
+    python -m keytally load INPUT TABLE
+    python -m keytally compare OLD_RESULT NEW_RESULT
 
 Exit code 0 when the output was written, 1 when the job failed (short
-record, malformed result line, missing input, existing output).
+record, malformed result line, missing input, existing output). ``compare``
+gives 0 for results that agree and 2 for results that differ.
 """
 
 from __future__ import annotations
@@ -63,18 +69,46 @@ def build_parser() -> argparse.ArgumentParser:
     quarantine.add_argument("output")
     quarantine.add_argument("quarantine")
     quarantine.add_argument("--min-fields", type=int, default=8)
+
+    for name, purpose in (("distinct", "copy a record folder without resent lines"),
+                          ("compact", "rewrite a record folder as few large files"),
+                          ("sample", "write a folder with a few lines of every key"),
+                          ("load", "load a record folder into a typed table")):
+        rewrite = sub.add_parser(name, help=purpose)
+        rewrite.add_argument("input")
+        rewrite.add_argument("output")
+        if name == "sample":
+            rewrite.add_argument("--lines", type=int, default=10)
+
+    compare = sub.add_parser("compare", help="list the keys on which two results differ")
+    compare.add_argument("old")
+    compare.add_argument("new")
     return parser
 
 
-def run(spark, args: argparse.Namespace) -> None:
-    """Run the command; the rows a job keeps for its caller are released."""
+def run(spark, args: argparse.Namespace) -> int:
+    """Run the command and return its exit code; the rows a job keeps for its caller are released."""
+    if args.command == "compare":
+        return _compare(spark, args.old, args.new)
     result = _dispatch(spark, args)
     if result is not None:
         result.unpersist()
+    return 0
+
+
+def _compare(spark, old: str, new: str) -> int:
+    """Print the first differences between two results."""
+    from keytally.plans.results import compare_count_results
+
+    found = compare_count_results(spark, old, new)
+    if not found.agree:
+        found.differences.show(50, truncate=False)
+    found.differences.unpersist()
+    return 0 if found.agree else 2
 
 
 def _dispatch(spark, args: argparse.Namespace):
-    from keytally.plans import counts, days, results
+    from keytally.plans import counts, days, folders, results
 
     if args.command == "count":
         return counts.count_field_pairs(
@@ -93,6 +127,14 @@ def _dispatch(spark, args: argparse.Namespace):
     if args.command == "quarantine":
         return counts.count_quarantined(spark, args.input, args.output, args.quarantine,
                                         min_fields=args.min_fields)
+    if args.command == "distinct":
+        return folders.remove_resent_lines(spark, args.input, args.output)
+    if args.command == "compact":
+        return folders.compact_record_folder(spark, args.input, args.output)
+    if args.command == "sample":
+        return folders.sample_lines_per_key(spark, args.input, args.output, args.lines)
+    if args.command == "load":
+        return folders.load_product_records(spark, args.input, args.output)
     return None
 
 
@@ -103,8 +145,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"keytally-{args.command}").getOrCreate()
     try:
         with reraise_job_errors():
-            run(spark, args)
+            return run(spark, args)
     except Exception as exc:  # the outcome is reported as the exit code
         print(f"keytally {args.command} failed: {exc}", file=sys.stderr)
         return 1
-    return 0

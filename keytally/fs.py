@@ -33,3 +33,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def has_success_marker(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds the ``_SUCCESS`` marker of a committed Spark job."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def move_up(spark: SparkSession, folder: str) -> None:
+    """Move the files of ``folder``, if it exists, into its parent and remove the empty folder.
+
+    Only for folders that the same job has just written.
+    """
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return
+    for status in fs.listStatus(hpath):
+        source = status.getPath()
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), source.getName())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+    fs.delete(hpath, False)

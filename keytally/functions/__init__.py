@@ -9,6 +9,7 @@ from keytally.functions.fields import (
     key_from_fields,
     min_width,
     nth_field,
+    parse_price,
     parse_weight,
     require_width,
     split_fields,
@@ -27,6 +28,7 @@ __all__ = [
     "key_from_fields",
     "min_width",
     "nth_field",
+    "parse_price",
     "parse_weight",
     "raw_bytes",
     "require_width",

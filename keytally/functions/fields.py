@@ -131,3 +131,13 @@ def parse_weight(field: Column | str) -> Column:
     """The field as a BIGINT when it is a plain decimal integer, else NULL."""
     field = _col(field)
     return F.when(field.rlike(WEIGHT_PATTERN), field.cast("bigint"))
+
+
+# A price is an optional minus sign, 1 to 16 ASCII digits, a point and two digits.
+PRICE_PATTERN = r"^-?[0-9]{1,16}\.[0-9]{2}\z"
+
+
+def parse_price(field: Column | str) -> Column:
+    """The field as a DECIMAL(18,2) when it is a plain price, else NULL."""
+    field = _col(field)
+    return F.when(field.rlike(PRICE_PATTERN), field.cast("decimal(18,2)"))

@@ -23,8 +23,17 @@ def _col(c: Column | str) -> Column:
 
 
 def decoded(raw_line: Column | str) -> Column:
-    """The line as valid UTF-8, invalid sequences replaced by U+FFFD."""
-    return F.make_valid_utf8(_col(raw_line))
+    """The line as valid UTF-8, invalid sequences replaced by U+FFFD.
+
+    An encoded surrogate (ED A0 80 to ED BF BF) becomes one U+FFFD, as does a
+    truncated character; any other invalid byte becomes one each.
+    """
+    line = _col(raw_line)
+    # Only invalid lines are looked at as characters, one per byte.
+    characters = F.decode(line.cast("binary"), "ISO-8859-1")
+    replaced = F.regexp_replace(characters, "\u00ed[\u00a0-\u00bf][\u0080-\u00bf]", "\u00ef\u00bf\u00bd")
+    mended = F.encode(replaced, "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(line), line).otherwise(F.make_valid_utf8(mended))
 
 
 def is_valid(raw_line: Column | str) -> Column:

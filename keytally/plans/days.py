@@ -140,9 +140,11 @@ def count_field_pairs_by_day(spark: SparkSession, input_path: str,
     return result.counts
 
 
-def cumulative_by_day(per_day: DataFrame) -> DataFrame:
+def cumulative_by_day(per_day: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Running totals: for each day and each key seen on or before it, counts so far.
 
+    ``days`` lists the days to report in its column ``day``; left out, they are those with counts.
+
     One window per key gives the total after each of its days and the key's
     next day; the total then stands for all days in between. A window partition
     never holds more rows than there are days.
@@ -151,15 +153,21 @@ def cumulative_by_day(per_day: DataFrame) -> DataFrame:
     totals = per_day.select(
         "key", "day", F.lead("day").over(by_day).alias("next_day"),
         F.sum("cnt").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"))
-    last_day = per_day.agg(F.max("day")).scalar()
-    until = F.coalesce(F.date_sub("next_day", 1), last_day)
-    standing = totals.select("key", "cnt", F.explode(F.sequence("day", until)).alias("day"))
     # The list of days is bounded by the calendar: one per dt folder.
-    days = per_day.select("day").distinct()
+    days = per_day.select("day").distinct() if days is None else days.select("day").distinct()
+    last_day = days.agg(F.max("day")).scalar()
+    until = F.coalesce(F.date_sub("next_day", 1), F.greatest("day", last_day))
+    standing = totals.select("key", "cnt", F.explode(F.sequence("day", until)).alias("day"))
     return (standing.join(F.broadcast(days), "day", "left_semi")
             .select("day", "key", "cnt").orderBy("day", "key"))
 
 
+def cumulative_counts_by_day(spark: SparkSession, input_path: str) -> DataFrame:
+    """Running totals for every day that has a ``dt=`` folder, one whose files are empty included."""
+    folders = spark.createDataFrame([(day,) for day in day_folders(spark, input_path)], "day date")
+    return cumulative_by_day(count_field_pairs_by_day(spark, input_path), folders)
+
+
 def count_day(spark: SparkSession, input_path: str, day: dt.date) -> DataFrame:
     """``day, key, cnt`` of one ``dt=`` folder; a short line fails the job."""
     keyed = keyed_records(spark, input_path, subfolder=f"dt={day.isoformat()}")
@@ -250,6 +258,13 @@ def event_day(field: Column) -> Column:
             .when(field.rlike(_EVENT_EPOCH), from_epoch))
 
 
+def event_time(field: Column) -> Column:
+    """The instant of an event-time field, or NULL when it is none; the session's time zone plays no part."""
+    text = F.concat(F.substring(field, 1, 10), F.lit(" "), F.substring(field, 12, 8), F.lit("+00:00"))
+    return (F.when(field.rlike(_EVENT_DATE_TIME), text.try_cast("timestamp"))
+            .when(field.rlike(_EVENT_EPOCH), F.timestamp_seconds(field.try_cast("bigint"))))
+
+
 def count_by_event_day(spark: SparkSession, input_path: str) -> DataFrame:
     """``event_day, key, cnt``: lines per event date (field 1) and key.
 

@@ -8,6 +8,7 @@ counted by the unchanged count job, so the whole text path is exercised.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.plans.counts import count_field_pairs, sum_field_pairs
 from keytally.sources.tables import lineitem_fields, render_lines
@@ -50,3 +51,14 @@ def sum_lineitem_quantity_by_part_flag(spark: SparkSession, lineitem: DataFrame,
     """Render, then sum the quantity field per part key and return flag."""
     render_lineitem_text(lineitem, lines_path)
     return sum_field_pairs(spark, lines_path, output_path)
+
+
+def label_part_counts(counts: DataFrame, part: DataFrame) -> DataFrame:
+    """``key, cnt, p_name, p_brand``: counts per part key and flag with the part's name and brand.
+
+    A key's part is its text before the first ``*``; it must equal the part key
+    as a plain decimal number. Keys without a known part stay, with nulls.
+    """
+    named = part.select(F.col("p_partkey").cast("string").alias("p"), "p_name", "p_brand")
+    return counts.join(named, F.substring_index("key", "*", 1) == F.col("p"), "left").select(
+        "key", "cnt", "p_name", "p_brand")

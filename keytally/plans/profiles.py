@@ -6,7 +6,12 @@ collisions, each computed with the count job's reading and validation rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keytally.operators.counting import (
     count_by_key,
@@ -17,7 +22,7 @@ from keytally.operators.counting import (
     top_k,
     width_histogram,
 )
-from keytally.functions.fields import nth_field
+from keytally.functions.fields import has_min_fields, nth_field
 from keytally.operators.records import RECORD_WIDTH, checked_fields, field_counts, keyed_lines
 from keytally.plans.counts import field_pair_counts
 from keytally.sources.text import read_lines
@@ -64,3 +69,46 @@ def collisions(spark: SparkSession, input_path: str) -> DataFrame:
     pairs = keyed.select("key", nth_field("value", ",", 6).alias("f6"),
                          nth_field("value", ",", 7).alias("f7"))
     return key_collisions(pairs).orderBy("key")
+
+
+@F.pandas_udf(StringType())
+def _compatible(keys: pd.Series) -> pd.Series:
+    """The Unicode compatibility form (NFKC) of each text; nulls stay."""
+    return keys.map(lambda key: unicodedata.normalize("NFKC", key), na_action="ignore")
+
+
+def split_keys(spark: SparkSession, input_path: str) -> DataFrame:
+    """``plain, key, cnt, n_keys, plain_cnt`` of keys that share their plain form with another.
+
+    The plain form is a key's NFKC form without spaces and tabs and with A to Z
+    in lower case. It is made for distinct keys only, and Python sees just those
+    with characters beyond ASCII. A group holds the spellings of one key.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    wide = F.when(F.octet_length("key") != F.char_length("key"), F.col("key"))
+    plain = F.translate(F.coalesce(_compatible(wide), "key"), letters + " \t", letters.lower())
+    same = Window.partitionBy("plain")
+    return (field_pair_counts(spark, input_path).withColumn("plain", plain)
+            .select("plain", "key", "cnt", F.count(F.lit(1)).over(same).alias("n_keys"),
+                    F.sum("cnt").over(same).alias("plain_cnt"))
+            .where("n_keys > 1").orderBy("plain", "key"))
+
+
+def comma_shifted_keys(spark: SparkSession, input_path: str) -> DataFrame:
+    """``key, quoted_key, cnt``: keys that a comma inside quotes has shifted, and what they should be.
+
+    In a line with an even number of quotes, a comma with an odd number of them
+    before it belongs to its field. ``quoted_key`` is the key under that reading, or
+    null if it leaves fewer than 8 fields.
+    """
+    # Commas inside quotes become line feeds, which no line can hold, and return in the key.
+    parts = F.transform(F.split("value", '"', -1), lambda part, place: F.when(
+        place % 2 == 1, F.translate(part, ",", "\n")).otherwise(part))
+    joined = F.when(F.size(F.split("value", '"', -1)) % 2 == 1, F.array_join(parts, '"')).otherwise(F.col("value"))
+    keyed = keyed_lines(read_lines(spark, input_path), keep=("value",)).select(
+        "key", F.when(F.col("value").contains('"'), joined).alias("quoted"))
+    own = F.translate(F.concat(nth_field("quoted", ",", 6), F.lit("*"), nth_field("quoted", ",", 7)), "\n", ",")
+    quoted_key = F.when(F.col("quoted").isNull(), F.col("key")).when(
+        has_min_fields("quoted", ",", RECORD_WIDTH), own)
+    pairs = keyed.select("key", quoted_key.alias("quoted_key"))
+    return count_by_key(pairs.where(~F.col("key").eqNullSafe(F.col("quoted_key"))), ["key", "quoted_key"])
