@@ -6,9 +6,8 @@ collisions, each computed with the count job's reading and validation rules.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -71,10 +70,10 @@ def collisions(spark: SparkSession, input_path: str) -> DataFrame:
     return key_collisions(pairs).orderBy("key")
 
 
-@F.pandas_udf(StringType())
-def _compatible(keys: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _compatible(keys: pa.Array) -> pa.Array:
     """The Unicode compatibility form (NFKC) of each text; nulls stay."""
-    return keys.map(lambda key: unicodedata.normalize("NFKC", key), na_action="ignore")
+    return pc.utf8_normalize(keys, form="NFKC")
 
 
 def split_keys(spark: SparkSession, input_path: str) -> DataFrame:
