@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keytally.llm.texts import utf8
 
 #: Distinct words that a task holds at once.
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 
 
 def word_counts(docs: DataFrame, words_of: Callable[[bytes], Iterable], most_words: int = MOST_WORDS) -> DataFrame:

@@ -137,7 +137,8 @@ def test_suffixes_taken_out_in_parts_add_up(monkeypatch):
     held = collocations.Suffixes(3, frozenset(), most=8)
     parts, counts = [*held.add("en", text), *held.taken()], Counter()
     for part in parts:
-        counts.update(dict(zip(part["suffix"].to_pylist(), part["n"].to_pylist())))
+        leaves = collocations.leaves_of(part)
+        counts.update(dict(zip(leaves["suffix"].to_pylist(), leaves["n"].to_pylist())))
     expected = Counter()
     for piece in re.split(rb"[.,\n]", text):
         own = piece.decode().split()
