@@ -1,8 +1,8 @@
 """Streaming versions of the count jobs over watched folders."""
 
+from keytally.streaming.change_log import read_counts
 from keytally.streaming.day_versions import read_day_counts, start_day_counts
 from keytally.streaming.file_counts import (
-    read_latest_snapshot,
     read_quarantine,
     start_feed_quarantine,
     start_field_pair_counts,
@@ -12,7 +12,7 @@ from keytally.streaming.file_counts import (
 
 __all__ = [
     "read_day_counts",
-    "read_latest_snapshot",
+    "read_counts",
     "read_quarantine",
     "start_feed_quarantine",
     "start_field_pair_counts",

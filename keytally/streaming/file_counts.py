@@ -6,21 +6,16 @@ Design (Structured Streaming):
   files first. Hidden names (``_``/``.``, including ``.…inprogress``) are never
   picked up; each file is read exactly once, tracked in the query's
   checkpoint, so a stopped query resumes where it stopped after a restart;
-- state: the per-key counts live in the state store (a streaming
-  ``groupBy().count()`` in complete mode), checkpointed with the offsets;
-- publishing: after each micro-batch the full table is written as partition
-  ``batch_id=N`` of a Parquet snapshot table through dynamic partition
-  overwrite. A batch replayed after a failure rewrites its own partition with
-  the same rows, so publishing is idempotent; readers take the newest
-  partition.
+- publishing: each micro-batch adds its own counts to a table of changes
+  (``keytally.streaming.change_log``), from which readers get the full table. A
+  batch replayed after a failure writes the same changes again, so each file
+  counts once. No state grows in the query.
 
 Validation is the count job's: a short line fails the query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +26,7 @@ from keytally.functions.utf8 import decoded
 from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import HIDDEN_COMPONENT, relative_path, uri_prefixes
+from keytally.streaming.change_log import change_writer
 from keytally.streaming.numbering import finish_numbering, number_batch_lines
 
 
@@ -59,45 +55,28 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
                       F.col("value").alias("_raw")).where(~F.col("file_path").rlike(HIDDEN_COMPONENT))
 
 
-def snapshot_writer(snapshot_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function publishing each batch's full table as ``batch_id=N``."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(snapshot_path))
-
-    return publish
-
-
-def read_latest_snapshot(spark: SparkSession, snapshot_path: str,
-                         order: tuple[str, ...] = ("key",)) -> DataFrame:
-    """The newest published table (without its ``batch_id``)."""
-    table = spark.read.parquet(snapshot_path)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id").orderBy(*order)
-
-
-def _start(aggregated: DataFrame, snapshot_path: str, checkpoint_path: str,
-           name: str | None) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("complete")
-              .foreachBatch(snapshot_writer(snapshot_path))
+def _start(rows: DataFrame, table_path: str, checkpoint_path: str, name: str | None) -> StreamingQuery:
+    """Keep the sums of ``cnt`` per ``key`` of streamed rows in a table of changes."""
+    writer = (rows.writeStream.foreachBatch(change_writer(table_path))
               .option("checkpointLocation", checkpoint_path))
     if name:
         writer = writer.queryName(name)
     return writer.start()
 
 
-def start_field_pair_counts(spark: SparkSession, folder: str, snapshot_path: str,
+def _ones(keyed: DataFrame) -> DataFrame:
+    return keyed.select("key", F.lit(1).cast("bigint").alias("cnt"))
+
+
+def start_field_pair_counts(spark: SparkSession, folder: str, table_path: str,
                             checkpoint_path: str, files_per_batch: int | None = None,
                             name: str | None = None) -> StreamingQuery:
     """Running ``key, cnt`` of all lines of arrived files."""
     lines = watch_lines(spark, folder, files_per_batch)
-    counts = keyed_lines(lines).groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start(counts, snapshot_path, checkpoint_path, name)
+    return _start(_ones(keyed_lines(lines)), table_path, checkpoint_path, name)
 
 
-def start_merged_results(spark: SparkSession, folder: str, snapshot_path: str,
+def start_merged_results(spark: SparkSession, folder: str, table_path: str,
                          checkpoint_path: str, files_per_batch: int | None = None,
                          name: str | None = None) -> StreamingQuery:
     """Running ``key, cnt`` sums over arriving ``key<TAB>count`` result files."""
@@ -106,12 +85,10 @@ def start_merged_results(spark: SparkSession, folder: str, snapshot_path: str,
     message = F.concat(F.lit(f"{MALFORMED_LINE_MARKER}: bad result line in "),
                        F.col("file_path"))
     cnt = F.when(parsed["cnt"].isNotNull(), parsed["cnt"]).otherwise(F.raise_error(message))
-    rows = lines.select(parsed["key"].alias("key"), cnt.alias("cnt"))
-    totals = rows.groupBy("key").agg(F.sum("cnt").alias("cnt"))
-    return _start(totals, snapshot_path, checkpoint_path, name)
+    return _start(lines.select(parsed["key"].alias("key"), cnt.alias("cnt")), table_path, checkpoint_path, name)
 
 
-def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
+def start_feed_quarantine(spark: SparkSession, folder: str, table_path: str,
                           quarantine_path: str, checkpoint_path: str,
                           files_per_batch: int | None = None,
                           min_fields: int = RECORD_WIDTH) -> tuple[StreamingQuery, StreamingQuery]:
@@ -124,9 +101,7 @@ def start_feed_quarantine(spark: SparkSession, folder: str, snapshot_path: str,
     """
     lines = watch_lines(spark, folder, files_per_batch)
     good = lines.where(has_min_fields("value", ",", min_fields))
-    counts = keyed_lines(good, min_fields=min_fields).groupBy("key").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    counting = _start(counts, snapshot_path, checkpoint_path.rstrip("/") + "/counts", None)
+    counting = _start(_ones(keyed_lines(good, min_fields=min_fields)), table_path, checkpoint_path.rstrip("/") + "/counts", None)
 
     numbered = number_batch_lines(lines)
 

@@ -10,8 +10,8 @@ from keytally.plans.counts import count_field_pairs
 from keytally.plans.days import count_field_pairs_by_day
 from keytally.plans.lines import short_records
 from keytally.streaming import (
+    read_counts,
     read_day_counts,
-    read_latest_snapshot,
     read_quarantine,
     start_feed_quarantine,
     start_day_counts,
@@ -67,7 +67,7 @@ def test_stream_counts_equal_batch_counts_after_restarts(spark, tmp_path):
     snaps, ckpt = str(tmp_path / "snaps"), str(tmp_path / "ckpt")
     _run_with_restarts(lambda: [start_field_pair_counts(spark, watched, snaps, ckpt,
                                                         files_per_batch=1)], watched)
-    got = [tuple(r) for r in read_latest_snapshot(spark, snaps).collect()]
+    got = [tuple(r) for r in read_counts(spark, snaps).collect()]
     expected = [tuple(r) for r in count_field_pairs(spark, _everything(tmp_path)).collect()]
     assert got == expected == [("a*b", 4), ("c*d", 1), ("e*f", 1)]
 
@@ -93,7 +93,7 @@ def test_feed_stream_quarantines_each_short_line_once(spark, tmp_path):
                                                           ckpt, files_per_batch=1)),
                        watched, files)
     full = _everything(tmp_path, files)
-    counts = [tuple(r) for r in read_latest_snapshot(spark, snaps).collect()]
+    counts = [tuple(r) for r in read_counts(spark, snaps).collect()]
     assert counts == [("a*b", 6), ("c*d", 1), ("e*f", 1)]
     got = sorted(tuple(r) for r in read_quarantine(spark, quarantine).collect())
     expected = sorted(tuple(r) for r in short_records(spark, full).collect())
@@ -112,7 +112,7 @@ def test_merged_results_stream_and_malformed_line(spark, tmp_path):
              ("out/2026-07-02/run-1/part-r-00000", b"a\tb*c\t2000000000\n"),
              ("out/_temporary/part", b"not a result line\n")]
     _run_with_restarts(lambda: [start_merged_results(spark, watched, snaps, ckpt)], watched, files)
-    got = [tuple(r) for r in read_latest_snapshot(spark, snaps).collect()]
+    got = [tuple(r) for r in read_counts(spark, snaps).collect()]
     assert got == [("a\tb*c", 4000000000), ("k*v", 1)]
     # A malformed line in a visible file stops the query.
     _land(watched, "out/2026-07-03/run-1/part-r-00000", b"no tab\n")
@@ -122,3 +122,25 @@ def test_merged_results_stream_and_malformed_line(spark, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def test_changes_are_merged_into_ever_longer_runs(spark, tmp_path):
+    from keytally.streaming.change_log import change_writer, covering_runs
+
+    table = str(tmp_path / "table")
+    assert read_counts(spark, table).collect() == []
+    add, expected = change_writer(table), {}
+    for batch_id in range(67):
+        rows = [("all", 1), (f"k{batch_id % 5}", batch_id)]
+        for key, cnt in rows:
+            expected[key] = expected.get(key, 0) + cnt
+        batch = spark.createDataFrame(rows, "key string, cnt long").coalesce(1)
+        add(batch, batch_id)
+        if batch_id in (7, 63, 66):
+            add(batch, batch_id)  # as after a failure right before the commit
+            assert [tuple(row) for row in read_counts(spark, table).collect()] == sorted(expected.items())
+    names = [folder.rsplit("/", 1)[1] for folder in covering_runs(spark, table)]
+    assert names == ["run=66-66", "run=65-65", "run=64-64", "run=0-63"]
+    # A run that is still being written does not count.
+    (tmp_path / "table" / "run=67-67").mkdir()
+    assert len(covering_runs(spark, table)) == 4
