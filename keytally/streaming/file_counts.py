@@ -51,6 +51,7 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return raw.select(rel.alias("file_path"),
                       F.col("_metadata.file_path").alias("_uri"),
                       F.col("_metadata.file_block_start").alias("_start"),
+                      F.col("_metadata.file_modification_time").alias("_time"),
                       decoded("value").alias("value"),
                       F.col("value").alias("_raw")).where(~F.col("file_path").rlike(HIDDEN_COMPONENT))
 

@@ -21,8 +21,8 @@ def number_batch_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_idx", index(F.col("_uri"), F.col("_start")))
 
 
-def finish_numbering(batch: DataFrame) -> DataFrame:
-    """``file_path, line_no, value`` of a micro-batch carrying ``_uri, _start, _idx``."""
+def finish_numbering(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``file_path, line_no, value`` and ``keep`` of a micro-batch carrying ``_uri, _start, _idx``."""
     splits = batch.groupBy("_uri", "_start").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_uri").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -33,4 +33,4 @@ def finish_numbering(batch: DataFrame) -> DataFrame:
     # bytes divided by the split size.
     joined = batch.join(F.broadcast(offsets), ["_uri", "_start"], "left")
     line_no = F.col("_idx") + 1 + F.coalesce(F.col("_offset"), F.lit(0))
-    return joined.select("file_path", line_no.alias("line_no"), "value")
+    return joined.select("file_path", line_no.alias("line_no"), "value", *keep)

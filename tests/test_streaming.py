@@ -144,3 +144,32 @@ def test_changes_are_merged_into_ever_longer_runs(spark, tmp_path):
     # A run that is still being written does not count.
     (tmp_path / "table" / "run=67-67").mkdir()
     assert len(covering_runs(spark, table)) == 4
+
+
+def test_days_close_once_and_late_lines_are_set_aside(spark, tmp_path):
+    from keytally.streaming import read_closed_days, read_lines_aside, start_closing_days
+
+    def line(day: str, key: str) -> bytes:
+        return f"0,{day},2,3,4,5,{key},x\n".encode()
+
+    watched, table, first = str(tmp_path / "watched"), str(tmp_path / "table"), 1785542400  # 1 August 2026
+    arrivals = [  # made-up files with the day in August on which they land
+        (1, "a.csv", line("2026-08-01 10:00:00", "a") * 2 + line("never", "a")),
+        (4, "b.csv", line("2026-08-01T23:59:59Z", "a") + line("2026-08-02 00:00:00", "b")),
+        (5, "c.csv", line("2026-08-01 10:00:00", "late") + line("2026-08-02 00:00:00", "b")),
+        (6, "d.csv", line("1785542400", "late") + line("2026-08-06 00:00:00", "open"))]
+    os.makedirs(watched)
+    assert read_closed_days(spark, table).collect() == read_lines_aside(spark, table).collect() == []
+    for day, name, content in arrivals:
+        _land(watched, name, content)
+        os.utime(os.path.join(watched, name), (first + (day - 1) * 86400,) * 2)
+        query = start_closing_days(spark, watched, table, str(tmp_path / "checkpoint"))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        closed = [(str(row[0]), *row[1:]) for row in read_closed_days(spark, table).orderBy("event_day").collect()]
+        assert closed == [("2026-08-01", "a*x", 3), ("2026-08-02", "b*x", 2)][:max(0, day - 4)]
+    aside = read_lines_aside(spark, table).orderBy("file_path", "line_no").collect()
+    assert [(row["file_path"], row["line_no"], row["event_day"] is None) for row in aside] == [
+        ("a.csv", 3, True), ("c.csv", 1, False), ("d.csv", 1, False)]
