@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.llm.blocks import free_name
 from keytally.llm.components import components
 from keytally.llm.files import checkpointed
 from keytally.llm.texts import table, utf8
@@ -49,16 +50,16 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` for every row; a null text has no words."""
+    """``doc_id, text_hash, fingerprint`` for every row; a null text has no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fingerprint(text, words) for text in utf8(batch.column(1))],
-                                           pa.int64())], names=["doc_id", "fingerprint"])
+            values = pa.array([fingerprint(text, words) for text in utf8(batch.column(2))], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        run, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")).mapInArrow(
+        run, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def segment_variants(most_bits: int) -> list[tuple[int, int, bool]]:
@@ -79,7 +80,9 @@ def near_pairs(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         F.lit(bit).alias("bit"), F.lit(signed(1 << bit)).alias("flag"), F.lit(first).alias("first"),
         F.col("fingerprint").bitwiseAND(F.lit(signed(mask))).alias("rest"))
         for bit, mask, first in segment_variants(most_bits)])
-    index = distinct.select("fingerprint", F.explode(variants).alias("variant")).select(
+    # A fingerprint is small but makes many variants, so all tasks take a share before it does.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = distinct.select("fingerprint").repartition(tasks, "fingerprint").select("fingerprint", F.explode(variants).alias("variant")).select(
         "fingerprint", "variant.*")
     left, right = index.alias("left"), index.select("fingerprint", "bit", "rest").alias("right")
     differing = F.col("left.fingerprint").bitwiseXOR(F.col("right.fingerprint"))
@@ -100,7 +103,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     no text there has an id. Texts without words have the fingerprint 0 and are
     linked like any other; other columns of ``docs`` are ignored.
     """
-    rows = checkpointed(fingerprints(docs, words))
+    rows = checkpointed(fingerprints(docs, words).drop("text_hash"))
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(near_pairs(distinct, most_bits))
     classes = checkpointed(distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
@@ -111,12 +114,32 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id.
+    """``docs`` with one row of each component: the one with the smallest id, rows without an id last.
 
-    Rows without an id stay, since nothing tells which of them to keep.
+    Where an id stands for several texts, only the rows with the text that is a copy
+    go. Rows that repeat both id and text count as one, of which any stays.
     """
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = fingerprints(docs).groupBy("fingerprint", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    rows = checkpointed(rows.withColumn("place", F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash")))
+    firsts = rows.groupBy("fingerprint").agg(F.min("place").alias("first"))
+    roots = components(near_pairs(firsts))
+    firsts = checkpointed(firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    least = firsts.groupBy("root").agg(F.min("first").alias("least"))
+    kept = firsts.join(least, "root").select("fingerprint", "least")
+    own_id, own_hash, text_hash = (free_name(docs, name) for name in ("own_id", "own_hash", "text_hash"))
+    judged = checkpointed(rows.join(kept, "fingerprint").select(
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash),
+        (F.col("place") == F.col("least")).alias("stays"), "copies"))
+
+    docs_hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(text_hash) == F.col(own_hash))
+    left = docs_hashed.join(judged.where("NOT stays").select(own_id, own_hash), same, "left_anti")
+    repeated = judged.where("stays AND copies > 1").select(own_id, own_hash)
+    if not repeated.isEmpty():
+        left = left.join(repeated, same, "left_anti").unionByName(
+            left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", text_hash]))
+    return left.select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

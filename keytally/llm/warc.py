@@ -18,12 +18,14 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from keytally.llm.files import committed, file_system, new_folder
+from keytally.llm.files import checkpointed, committed, file_system, new_folder
 from keytally.llm.texts import table, utf8
 
 MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -92,6 +94,31 @@ def with_first_copy(pages: DataFrame, least_bytes: int) -> DataFrame:
         F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 
 
+def shard_borders(pages: DataFrame, file_bytes: int) -> np.ndarray:
+    """The ids at which a new shard begins, by the exact rank of every id.
+
+    They follow from the pages alone, however these are partitioned. A shard has
+    about two files' worth of payload, or a 64th of all pages where that is less. Only
+    ids are sorted; one id in some thousands comes to the driver.
+    """
+    rows, size = pages.agg(F.count("page_id"), F.sum(F.octet_length("html"))).first()
+    each = max(1, min(-(-rows // 64), 2 * file_bytes * rows // max(1, size or 0)))
+    ids = checkpointed(pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long")).orderBy("page_id"))
+    # After the checkpoint each partition keeps its rows and their order.
+    ids = ids.select("page_id", F.spark_partition_id().alias("part"),
+                     F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"))
+    before, starts = 0, []
+    for part, count in sorted(map(tuple, ids.groupBy("part").count().collect())):
+        starts.append((part, before))
+        before += count
+    if not starts:
+        return np.zeros(0, np.int64)
+    ranked = ids.join(F.broadcast(pages.sparkSession.createDataFrame(starts, "part int, before long")), "part")
+    rank = F.col("before") + F.col("place")
+    found = ranked.where((rank > 0) & (rank % each == 0)).select("page_id").distinct().collect()
+    return np.array(sorted(row["page_id"] for row in found), np.int64)
+
+
 def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = 1 << 30,
                    least_bytes: int = 0, date: str = DATE) -> None:
     """Write a record per row of ``pages`` (``page_id, url, html``) to a new folder.
@@ -99,8 +126,17 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = 1 << 30,
     A null ``html`` is an empty payload; other columns are ignored. A file ends
     after the record that fills ``file_bytes``, compressed; each record is a
     gzip member of its own. ``date`` stands in every record, since the rows
-    don't say when a page was fetched.
+    don't say when a page was fetched. Equal pages give equal files, whatever
+    their order and partitions.
     """
+    borders = shard_borders(pages, file_bytes)
+
+    @F.arrow_udf(IntegerType())
+    def shard(ids: pa.Array) -> pa.Array:
+        """The number of borders up to each id; pages without one come first."""
+        return pa.array(np.searchsorted(borders, ids.fill_null(-1 << 63).to_numpy(zero_copy_only=False), "right"),
+                        pa.int32())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(
             batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)),
@@ -122,7 +158,8 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = 1 << 30,
                                               "sha256": [checksum.hexdigest()]})
             number += 1
 
-    (with_first_copy(pages, least_bytes).repartitionByRange("page_id")
+    (with_first_copy(pages, least_bytes)
+     .repartitionById(len(borders) + 1, shard(F.col("page_id").cast("long")))
      .sortWithinPartitions("page_id", "url", "payload")
      .mapInArrow(run, MANIFEST).write.parquet(f"{folder}/manifest"))
 

@@ -134,6 +134,15 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert not {50, 51, 61, 62} & {row.doc_id for row in kept.collect()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{word}{at}" for at in range(40)) for word in ("a", "b", "c"))
+    rows = [(1, one, "x"), (1, one, "x"), (1, one, "y"), (2, one, "x"), (None, one, "x"), (None, two, "x"),
+            (None, two, "x"), (2, three, "x"), (3, None, "x"), (None, "", None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, own_id string")).collect()
+    assert sorted(((row.doc_id or 0, row.text) for row in kept), key=repr) == sorted(
+        [(1, one), (0, two), (2, three), (3, None)], key=repr)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     window, rows = 35, [(row[0], words_of(row[1])) for row in made_up_docs()]
     counts = Counter(tuple(words[at:at + window]) for _, words in rows for at in range(len(words) - window + 1))

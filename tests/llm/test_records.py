@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from types import SimpleNamespace
 
 import pytest
 
 from keytally.llm.chat import ChatCodec, escape, format_turns, formatted_conversations, unescape
+from keytally.llm.files import shared_folder
 from keytally.llm.tokens import BYTE_VOCABULARY, tokenizer_json
-from keytally.llm.warc import digest, read_archives, write_archives
+from keytally.llm.warc import digest, read_archives, shard_borders, write_archives
 
 # Made up: texts that spell the marks of the template, with backslashes before them.
 ODD_TEXTS = ["", "\\", "</turn>", "\\</turn>\\", "a\\\\<says><turn>\\\\", "\\n </turn", "<|endoftext|> é\u2028😀"]
@@ -60,5 +62,22 @@ def test_archives_round_trip(spark, tmp_path):
     order = lambda row: (row[0] is not None, row[0] or 0)
     assert sorted(((row.page_id, row.payload_bytes, row.payload_digest, row.record_type, row.refers_to)
                    for row in rows), key=order) == sorted(expected, key=order)
+    write_archives(frame.repartition(5, "url"), str(tmp_path / "again"), file_bytes=100)
+    first, again = ({path.name: path.read_bytes() for path in (tmp_path / name).glob("*.warc.gz")}
+                    for name in ("out", "again"))
+    assert len(first) > 3 and first == again
     write_archives(frame.limit(0), str(tmp_path / "empty"))
     assert read_archives(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_shards_begin_at_the_same_pages_however_these_are_dealt(spark):
+    pages = spark.range(0, 3000, 1, 7).selectExpr("id * id AS page_id", "'<p>' AS html")
+    borders = shard_borders(pages, 1 << 30)
+    assert borders.tolist() == [(47 * at) ** 2 for at in range(1, 64)]
+    assert shard_borders(pages.repartition(3), 1 << 30).tolist() == borders.tolist()
+
+
+def test_a_cluster_needs_a_shared_folder():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
