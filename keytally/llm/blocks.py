@@ -32,3 +32,17 @@ def in_blocks(docs: DataFrame, name: str, total_bytes: int, block_bytes: int = 8
     """
     blocks = total_bytes // block_bytes + 1
     return docs.withColumn(name, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+
+def looked_up(rows: DataFrame, facts: DataFrame, key: str, common: int = 1000) -> DataFrame:
+    """``rows`` with what ``facts`` says about their ``key``.
+
+    ``facts`` has a row per key, and in ``n`` the number of rows with that key. The
+    keys that hold over a ``common``-th of all rows, fewer than ``common``, are
+    broadcast, so that the rows of none of them meet in one task.
+    """
+    most = (facts.agg(F.sum("n")).first()[0] or 0) // common
+    frequent = F.broadcast(facts.where(F.col("n") > most).drop("n"))
+    others = facts.where(F.col("n") <= most).drop("n")
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent.select(key), key, "left_anti").join(others, key))

@@ -6,19 +6,18 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keytally.llm import language, quality, scoring
+from keytally.llm import language, quality, scoring, simhash
 from keytally.llm.attention import AttentionModel
 from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
 from keytally.llm.packing import pack, pack_group
-from keytally.llm.simhash import near_duplicates, near_pairs, without_near_duplicates
+from keytally.llm.simhash import near_duplicates, near_links, without_near_duplicates
 from keytally.llm.substrings import without_repeats
 from keytally.llm.token_files import read_token_files, write_token_files
 from keytally.llm.tokens import WORD_VOCABULARY, WordEncoder, tokenizer_json
@@ -102,16 +101,40 @@ def test_token_files_round_trip(spark, docs, tokenizer, tmp_path):
     assert Counter((row.doc_id, bytes(row.ids)) for row in rows) == expected
 
 
-def test_near_pairs_equal_brute_force(spark):
+def connected_by_brute_force(values: list[int], most_bits: int = 4) -> dict[int, int]:
+    """The smallest value that steps between near values lead to, for all that it isn't."""
+    roots, left = {}, sorted(values)
+    while left:
+        root, reached = left[0], [left.pop(0)]
+        while reached:
+            own = reached.pop()
+            near = [other for other in left if ((own ^ other) & (1 << 64) - 1).bit_count() <= most_bits]
+            roots.update(dict.fromkeys(near, root))
+            reached += near
+            left = [other for other in left if other not in near]
+    return roots
+
+
+@pytest.mark.parametrize("few, most_rows", [(64, 1 << 15), (3, 1 << 15), (64, 7), (3, 7)])
+def test_near_links_connect_what_near_pairs_do(spark, monkeypatch, few, most_rows):
+    monkeypatch.setattr(simhash, "FEW", few)
     pick = random.Random(5)
     centres = [pick.getrandbits(64) for _ in range(20)]
     values = {centre ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(0, 4)))
               for centre in centres for _ in range(12)}
     signed = [value - (1 << 64) if value >> 63 else value for value in values]
-    rows = near_pairs(spark.createDataFrame([(value,) for value in signed], "fingerprint long")).collect()
-    expected = {(min(a, b), max(a, b)) for a, b in combinations(signed, 2)
-                if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
-    assert {tuple(row) for row in rows} == expected
+    links = near_links(spark.createDataFrame([(value,) for value in signed], "fingerprint long"), most_rows=most_rows)
+    assert {row.node: row.root for row in components(links).collect()} == connected_by_brute_force(signed)
+
+
+def test_links_grow_with_the_fingerprints_not_with_their_pairs(spark):
+    pick = random.Random(6)
+    values = {sum(1 << bit for bit in pick.sample(range(63), 3)) for _ in range(20_000)}
+    links = near_links(spark.createDataFrame([(value,) for value in values], "fingerprint long"), most_rows=4096)
+    links = links.distinct().cache()
+    assert links.count() < 64 * len(values)
+    assert components(links).select("root").distinct().count() == 1
+    links.unpersist()
 
 
 def test_components_of_a_long_chain(spark):
