@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from keytally.llm import language, quality, scoring, simhash
-from keytally.llm.attention import AttentionModel
+from keytally.llm.attention import SCORED, WINDOW, AttentionModel
 from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
 from keytally.llm.packing import pack, pack_group
@@ -225,6 +225,39 @@ def test_word_scores_use_counts_of_the_training_texts(docs, tokenizer):
     assert Counter((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 4))
                    for row in rows) == expected
     assert all(row.score < 0 for row in rows)
+    # No text loses more than the choice among the mixtures costs, and the least share of attention.
+    assert all(row.score > row.base_score - 1 - 0.005 * row.n_tokens for row in rows)
+
+
+def test_texts_are_mixed_as_by_plain_loops():
+    pick = np.random.default_rng(3)
+    counted, attended = -8 * pick.random((2, 30))
+    starts = np.array([0, 1, 12])
+    expected = []
+    for words in np.split(np.arange(30), starts[1:]):
+        mixtures = [np.prod([(1 - share) * 10 ** counted[at] + share * 10 ** attended[at] for at in words])
+                    for share in scoring.SHARES]
+        expected.append(np.log10(np.mean(mixtures)))
+    assert np.allclose(scoring.mixed(counted, attended, starts), expected)
+
+
+def test_attention_equals_a_plain_loop():
+    """Every id is scored once, from those in its text that its window holds."""
+    pick = np.random.default_rng(4)
+    model = AttentionModel.untrained(np.arange(300, 0, -1), np.arange(300) % 2 == 0, 0)
+    texts = np.repeat([0, 1, 2, 3], [5, 1, 40, 23])
+    ids, following = pick.integers(0, 300, (2, len(texts)))
+    w, rows, expected = model.weights, model.inputs[ids], []
+    for at, text in enumerate(texts):
+        begin = at // SCORED * SCORED - (WINDOW - SCORED)
+        seen = [place for place in range(max(0, begin), at + 1) if texts[place] == text]
+        heat = np.exp([w["ask"][rows[at]] @ w["key"][rows[place]] + w["distance"][at - place] for place in seen])
+        answer = sum(part * w["value"][rows[place]] for part, place in zip(heat / heat.sum(), seen, strict=True))
+        scores = np.tanh(w["own"][rows[at]] + answer) @ w["output"] + w["bias"]
+        goal = following[at]
+        share = np.exp(scores[model.classes[goal]]) / np.exp(scores).sum()
+        expected.append(np.log10(share) + model.within[goal])
+    assert np.allclose(model.log10(ids, texts, following), expected, atol=1e-4)
 
 
 def test_model_learns_from_every_id_of_the_training_texts(docs, tokenizer, monkeypatch):
