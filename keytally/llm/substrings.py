@@ -9,7 +9,9 @@ sketch sorts out the others before anything is shuffled:
    hash among the shorter word runs in it. Equal windows have equal anchors,
    and neighbouring windows mostly share one, so a tenth of the entries will do.
    An anchor's count is never below that of its windows, nor a sketch's
-   estimate below the count: no repeated window is lost.
+   estimate below the count: no repeated window is lost. A sketch too large for
+   every worker to hold stays a table with a row per filled cell, from which each
+   block of documents gets those of its own cells that count more than one.
 2. Windows whose estimate is over one are grouped exactly, by 128 bits of hash.
    Those that do occur again return to the blocks of documents they came from,
    where the words they cover are removed.
@@ -18,14 +20,13 @@ sketch sorts out the others before anything is shuffled:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -77,6 +78,16 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(views)) + views.argmin(axis=1), runs
 
 
+def anchor_hashes(texts: list[bytes], window: int) -> np.ndarray:
+    """The anchors of all windows of the texts, each place once."""
+    found = [np.zeros(0, dtype=np.uint64)]
+    for words in map(word_hashes, texts):
+        if len(words) >= window:
+            places, runs = anchors(words, window)
+            found.append(runs[np.unique(places)])
+    return np.concatenate(found)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, text.split()), dtype=np.uint64)
 
@@ -94,13 +105,7 @@ def repeated_cells(docs: DataFrame, window: int, width: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, dtype=np.uint64)]
-            for text in utf8(batch.column(0)):
-                words = word_hashes(text)
-                if len(words) >= window:
-                    places, runs = anchors(words, window)
-                    found.append(runs[np.unique(places)])
-            hashes = np.concatenate(found)
+            hashes = anchor_hashes(utf8(batch.column(0)), window)
             for row in range(SKETCH_ROWS):
                 filled, counts = np.unique(cells(hashes, row, width), return_counts=True)
                 parts = (filled >> np.uint64(PART_BITS)).astype(np.int64)
@@ -128,17 +133,41 @@ def repeated_cells(docs: DataFrame, window: int, width: int) -> np.ndarray:
     return bits.reshape(SKETCH_ROWS, -1)
 
 
-def candidates(words: np.ndarray, window: int, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the windows begin that may be repeated, and their two hashes."""
+def in_sketch(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Which anchors have an estimate over one."""
+    again = np.ones(len(hashes), dtype=bool)
+    for row, bits in enumerate(sketch):
+        cell = cells(hashes, row, 8 * len(bits))
+        again &= (bits[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1) > 0
+    return again
+
+
+def repeated_in_blocks(blocks: DataFrame, block: str, window: int) -> DataFrame:
+    """The sketch as a table: ``block, cell`` for the cells of each block whose count is over one.
+
+    With 64 bits for a cell, one row of the sketch is enough at any size.
+    """
+    text = blocks.columns.index("text")
+
+    def count(group: pa.Table) -> pa.Table:
+        filled, counts = np.unique(
+            anchor_hashes(utf8(group.column(text).combine_chunks()), window), return_counts=True)
+        return pa.table({block: pa.array(np.full(len(filled), group[block][0].as_py())),
+                         "cell": filled.view(np.int64), "counts": counts})
+
+    counted = blocks.groupBy(block).applyInArrow(count, f"{block} long, cell long, counts long")
+    again = counted.groupBy("cell").agg(F.sum("counts").alias("total")).where("total > 1")
+    return counted.join(again, "cell").select(block, "cell")
+
+
+def candidates(words: np.ndarray, window: int, repeated: Callable[[np.ndarray], np.ndarray],
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the windows begin whose anchors are repeated, and their two hashes."""
     if len(words) < window:
         return (np.zeros(0, dtype=np.int64), *[np.zeros(0, dtype=np.uint64)] * 2)
     places, runs = anchors(words, window)
     own, which = np.unique(places, return_inverse=True)
-    again = np.ones(len(own), dtype=bool)
-    for row, bits in enumerate(sketch):
-        cell = cells(runs[own], row, 8 * len(bits))
-        again &= (bits[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1) > 0
-    starts = np.flatnonzero(again[which])
+    starts = np.flatnonzero(repeated(runs[own])[which])
     if not len(starts):
         return starts, *[np.zeros(0, dtype=np.uint64)] * 2
     return starts, *(run_hashes(words, window, factor)[starts] for factor in FACTORS)
@@ -174,21 +203,21 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
     document of repeated passages only gets an empty one. ``counts`` adds the
     columns ``n_words`` and ``n_removed``, in place of any with these names.
 
-    The sketch gets a cell for every eight bytes of text, up to ``most_cells``
-    (an eighth as many bytes, twice, in every worker). Beyond that it lets more
-    windows through to the exact grouping, and the result stays the same.
+    The sketch gets a cell for every eight bytes of text. Up to ``most_cells``
+    every worker holds it (an eighth as many bytes, twice); a larger one is kept
+    as a table and joined with the blocks. The result is the same.
     """
     size = text_bytes(docs)
-    width = min(most_cells, 1 << max(PART_BITS, (size // 8).bit_length()))
-    sketch: Broadcast[np.ndarray] = docs.sparkSession.sparkContext.broadcast(
-        repeated_cells(docs, window, width))
+    width = 1 << max(PART_BITS, (size // 8).bit_length())
+    sketch = (docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, width))
+              if width <= most_cells else None)
     added = ["n_words", "n_removed"] if counts else []
     block = free_name(docs, "block")
     blocks = in_blocks(docs.drop(*added), block, size)
     text = blocks.columns.index("text")
 
-    def windows(group: pa.Table) -> pa.Table:
-        found = [candidates(word_hashes(own), window, sketch.value)[1:]
+    def windows(group: pa.Table, is_repeated: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        found = [candidates(word_hashes(own), window, is_repeated)[1:]
                  for own in utf8(group.column(text).combine_chunks())]
         first, second = (np.concatenate(column) for column in zip(*found, strict=True))
         order = np.lexsort((second, first))
@@ -201,6 +230,13 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
             "first": first[places].view(np.int64), "second": second[places].view(np.int64),
             "copies": np.diff(places, append=len(first))})
 
+    def by_sketch(group: pa.Table) -> pa.Table:
+        return windows(group, lambda hashes: in_sketch(hashes, sketch.value))
+
+    def by_table(group: pa.Table, filled: pa.Table) -> pa.Table:
+        own = np.append(np.sort(filled["cell"].to_numpy().view(np.uint64)), np.uint64(0))
+        return windows(group, lambda hashes: own[np.searchsorted(own[:-1], hashes)] == hashes)
+
     def remove(group: pa.Table, repeated: pa.Table) -> pa.Table:
         known = [repeated[name].to_numpy().view(np.uint64) for name in ("first", "second")]
         order = np.lexsort(known[::-1])
@@ -209,7 +245,8 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
         column = group.column(text).combine_chunks()
         for own in utf8(column):
             words = word_hashes(own)
-            starts, first, second = candidates(words, window, sketch.value)
+            starts, first, second = candidates(words, window, lambda hashes: (
+                in_sketch(hashes, sketch.value) if sketch else np.full(len(hashes), len(known[0]) > 0)))
             starts = starts[contained(first, second, known)]
             edges = np.zeros(len(words) + 1, dtype=np.int64)
             edges[starts] += 1
@@ -225,9 +262,13 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, counts: bool
         return group
 
     again = Window.partitionBy("first", "second")
-    repeated = (blocks.groupBy(block).applyInArrow(
-                    windows, f"{block} long, first long, second long, copies long")
-                .withColumn("copies", F.sum("copies").over(again)).where("copies > 1").drop("copies"))
+    kind = f"{block} long, first long, second long, copies long"
+    if sketch:
+        found = blocks.groupBy(block).applyInArrow(by_sketch, kind)
+    else:
+        filled = repeated_in_blocks(blocks, block, window).groupBy(block)
+        found = blocks.groupBy(block).cogroup(filled).applyInArrow(by_table, kind)
+    repeated = found.withColumn("copies", F.sum("copies").over(again)).where("copies > 1").drop("copies")
     schema = blocks.drop(block).schema
     for name in added:
         schema = schema.add(name, LongType())

@@ -18,7 +18,7 @@ from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
 from keytally.llm.packing import pack, pack_group
 from keytally.llm.simhash import near_duplicates, near_links, without_near_duplicates
-from keytally.llm.substrings import without_repeats
+from keytally.llm.substrings import anchor_hashes, repeated_in_blocks, without_repeats
 from keytally.llm.token_files import read_token_files, write_token_files
 from keytally.llm.tokens import WORD_VOCABULARY, WordEncoder, tokenizer_json
 
@@ -166,7 +166,8 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
         [(1, one), (0, two), (2, three), (3, None)], key=repr)
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("most_cells", [1 << 29, 0])
+def test_repeated_passages_equal_brute_force(docs, most_cells):
     window, rows = 35, [(row[0], words_of(row[1])) for row in made_up_docs()]
     counts = Counter(tuple(words[at:at + window]) for _, words in rows for at in range(len(words) - window + 1))
     expected = Counter()
@@ -174,11 +175,20 @@ def test_repeated_passages_equal_brute_force(docs):
         gone = {place for at in range(len(words) - window + 1) if counts[tuple(words[at:at + window])] > 1
                 for place in range(at, at + window)}
         expected[doc_id, " ".join(word for at, word in enumerate(words) if at not in gone), len(words), len(gone)] += 1
-    found = without_repeats(docs, counts=True).collect()
+    found = without_repeats(docs, counts=True, most_cells=most_cells).collect()
     assert Counter((row.doc_id, " ".join(words_of(row.text)), row.n_words, row.n_removed) for row in found) == expected
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_large_sketches_let_few_unrepeated_windows_through(docs):
+    """Blocks get back only the anchors that stand in two places."""
+    blocks = docs.withColumn("at", F.pmod(F.xxhash64("text"), F.lit(3)))
+    anchors = Counter(own for row in made_up_docs() for own in anchor_hashes([(row[1] or "").encode()], 35).tolist())
+    found = {row.cell % (1 << 64) for row in repeated_in_blocks(blocks, "at", 35).collect()}
+    assert found == {own for own, count in anchors.items() if count > 1}
+    assert len(found) < len(anchors) / 10
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs):
     rows = made_up_docs()
     items = [(1, " ".join(words_of(rows[5][1])[:14]).upper().replace("SS", "ß")), (2, "never; seen before"),
