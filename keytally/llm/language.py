@@ -31,6 +31,8 @@ NGRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 #: Words in a stretch of the forward-backward algorithm, and after how many the values are rescaled.
 STEPS, RESCALE = 256, 16
+#: Features of a text that count as known whatever they are: about as many as three words have.
+FREE = 50
 
 
 def words_of(text: bytes) -> list[str]:
@@ -82,6 +84,22 @@ class Labeller:
         probabilities = marginals(self.emissions(distinct.tolist())[codes], self.transitions, starts)
         return np.add.reduceat(probabilities, starts, axis=0) / lengths[:, None]
 
+    def known(self, texts: list[list[str]]) -> np.ndarray:
+        """For every text, which has words, the share of its features that training has met.
+
+        ``FREE`` more count as met, so that a few new words don't make a short text unknown.
+        With one language nothing is learned that could tell it from others, and all is known.
+        """
+        if len(self.languages) < 2:
+            return np.ones(len(texts))
+        codes, distinct = pd.factorize(np.array([word for text in texts for word in text], dtype=object))
+        rows, starts = self.features(distinct.tolist())
+        met = np.add.reduceat(self.weights.any(axis=1)[rows].astype(np.int64), starts)
+        lengths = np.array([len(text) for text in texts])
+        met, number = (np.add.reduceat(values[codes], np.cumsum(lengths) - lengths)
+                       for values in (met, np.diff(starts, append=len(rows))))
+        return (met + FREE) / (number + FREE)
+
 
 def scaled(values: np.ndarray) -> np.ndarray:
     """The values of each item with 1 as the largest, against underflow."""
@@ -211,15 +229,21 @@ def train(docs: DataFrame, *, documents: int = 500, part_words: int = 200, round
     return labeller
 
 
-def judged(labeller: Labeller, texts: list[bytes]) -> list[tuple[str, float]]:
-    """Language and score of every text; ``und`` and 0 for a text without letters."""
+def judged(labeller: Labeller, texts: list[bytes], least_known: float = 0.0) -> list[tuple[str, float]]:
+    """Language and score of every text.
+
+    They are ``und`` and 0 for a text without letters, and for one of whose
+    features training has met a smaller share than ``least_known``.
+    """
     result = []
     for part in batched_by_size(texts, 1 << 22):
         words = [words_of(text) for text in part]
         rated = [own for own in words if own] if labeller.languages else []
-        shares = iter(labeller.shares(rated) if rated else ())
+        shares = labeller.shares(rated) if rated else []
+        known = labeller.known(rated) >= least_known if rated and least_known else [True] * len(shares)
+        found = iter([share if fits else None for share, fits in zip(shares, known, strict=True)])
         for own in words:
-            share = next(shares) if own and rated else None
+            share = next(found) if own and rated else None
             result.append((UNKNOWN, 0.0) if share is None else
                           (labeller.languages[int(share.argmax())], min(1.0, float(share.max()))))
     return result
@@ -247,16 +271,20 @@ def with_predictions(docs: DataFrame, labeller: Labeller) -> DataFrame:
     return with_columns(docs, PREDICTION, compute)
 
 
-def with_language(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+def with_language(docs: DataFrame, least_score: float = 0.0, least_known: float = 0.85) -> DataFrame:
     """The rows of ``docs`` in one of its own languages, by a labeller trained on them.
 
-    Texts without letters go, and those in which no language has a share of
-    ``least_score``. By default short and mixed texts stay. If no row has a
-    language, there is none to recognise and no row stays.
+    Texts without letters go, and so do those that fit none of the languages:
+    less than ``least_known`` of their affixes, n-grams and words occurred in
+    training. Held-out documents have over 0.9, text in other languages and
+    random letters under 0.8. Short texts and those that mix the languages stay,
+    unless no language has a share of ``least_score``. If no row has a language,
+    there is none to recognise and no row stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs))
     return where_text(docs, lambda: lambda texts: [
-        language != UNKNOWN and score >= least_score for language, score in judged(shared.value, texts)])
+        language != UNKNOWN and score >= least_score
+        for language, score in judged(shared.value, texts, least_known)])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

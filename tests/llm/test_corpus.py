@@ -345,6 +345,24 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert language.judged(language.train(spark.createDataFrame([], "text string, lang string")), [b"a"]) == [("und", 0.0)]
 
 
+def test_only_texts_in_a_learned_language_stay(spark):
+    # Made-up languages over different letters; "xc" has no label anywhere.
+    pick = random.Random(9)
+    text = lambda letters, n: " ".join("".join(pick.choices(letters, k=pick.randint(2, 6))) for _ in range(n))
+    xa, xb, xc = "aeioubdg", "aeiouprk", "mnstvwxz"
+    rows = [(None, text(letters, 150), lang) for letters, lang in ((xa, "xa"), (xb, "xb")) for _ in range(60)]
+    stay = [text(xa, 80), text(xb, 1), f"{text(xa, 30)} {text(xb, 30)}", f"{text(xa, 60)} {text(xc, 3)}"]
+    go = [text(xc, 40), "1 2 3", "", None]
+    rows += [(at, own, None) for at, own in enumerate(stay + go)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.with_language(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.where("lang IS NULL").collect()) == [0, 1, 2, 3]
+    assert kept.where("lang IS NOT NULL").count() == 120
+    one = docs.where("lang = 'xa' OR doc_id IN (0, 5)")
+    assert language.with_language(one).count() == 61
+
+
 def test_empty_tables(spark, tokenizer, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
