@@ -30,7 +30,7 @@ from keytally.operators.records import keyed_lines
 from keytally.plans.days import event_day
 from keytally.reuse import keep, release
 from keytally.streaming.file_counts import watch_lines
-from keytally.streaming.numbering import finish_numbering, number_batch_lines
+from keytally.streaming.numbering import numbered, placed
 
 DAYS_OPEN = 3
 SCHEMA = "event_day DATE, key STRING, cnt BIGINT"
@@ -53,7 +53,7 @@ def _add(rows: DataFrame, folder: str, *partitions: str) -> None:
 
 
 def day_closer(table_path: str, days_open: int = DAYS_OPEN):
-    """foreachBatch function that counts a batch of numbered lines and publishes the days it closes."""
+    """foreachBatch function that counts a batch of lines and publishes the days it closes."""
     counting, aside, final = (f"{table_path.rstrip('/')}/{name}" for name in ("open", "aside", "final"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -62,15 +62,15 @@ def day_closer(table_path: str, days_open: int = DAYS_OPEN):
         closed = [day for day in _days(spark, final) if any(
             int(name.removeprefix("batch_id=")) < batch_id
             for name in child_names(spark, f"{final}/event_day={day.isoformat()}") if name.startswith("batch_id="))]
-        lines = finish_numbering(batch, ("seconds",))
         day = event_day(nth_field("value", ",", 1))
         counts_in = (F.col("seconds") < _closing(F.col("event_day"), days_open)) & ~F.col("event_day").isin(closed)
-        rows = keep(keyed_lines(lines, keep=("file_path", "line_no", "value", "seconds")).withColumn(
+        rows = keep(keyed_lines(
+            placed(batch), keep=("file_path", "_uri", "_start", "_place", "value", "seconds")).withColumn(
             "event_day", day).withColumn("in_time", F.coalesce(counts_in, F.lit(False))), materialize=True)
         try:
             _add(rows.where("in_time").groupBy("event_day", "key").agg(F.count(F.lit(1)).alias("cnt"))
                  .select("key", "cnt", "event_day", number), counting, "event_day", "batch_id")
-            _add(rows.where("NOT in_time").select("file_path", "line_no", "event_day", "value", number),
+            _add(numbered(rows.where("NOT in_time"), rows).select("file_path", "line_no", "event_day", "value", number),
                  aside, "batch_id")
             newest = rows.agg(F.max("seconds")).first()[0]
         finally:
@@ -90,7 +90,7 @@ def start_closing_days(spark: SparkSession, folder: str, table_path: str, checkp
                        days_open: int = DAYS_OPEN, files_per_batch: int | None = None) -> StreamingQuery:
     """Publish the field-pair counts of event days as they close; a short line fails the query."""
     lines = watch_lines(spark, folder, files_per_batch).withColumn("seconds", F.unix_seconds("_time"))
-    return (number_batch_lines(lines).writeStream.foreachBatch(day_closer(table_path, days_open))
+    return (lines.writeStream.foreachBatch(day_closer(table_path, days_open))
             .option("checkpointLocation", checkpoint_path).start())
 
 

@@ -27,7 +27,7 @@ from keytally.operators.records import RECORD_WIDTH, keyed_lines
 from keytally.sources.results import parse_result_line
 from keytally.sources.text import HIDDEN_COMPONENT, relative_path, uri_prefixes
 from keytally.streaming.change_log import change_writer
-from keytally.streaming.numbering import finish_numbering, number_batch_lines
+from keytally.streaming.numbering import numbered, placed
 
 
 #: A century: no file is too old to be read.
@@ -104,18 +104,16 @@ def start_feed_quarantine(spark: SparkSession, folder: str, table_path: str,
     good = lines.where(has_min_fields("value", ",", min_fields))
     counting = _start(_ones(keyed_lines(good, min_fields=min_fields)), table_path, checkpoint_path.rstrip("/") + "/counts", None)
 
-    numbered = number_batch_lines(lines)
-
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_numbering(batch)
-        short = (rows.where(~has_min_fields("value", ",", min_fields))
+        rows = placed(batch)
+        short = (numbered(rows.where(~has_min_fields("value", ",", min_fields)), rows)
                  .select("file_path", "line_no", count_fields("value", ",").alias("n_fields"),
                          F.col("value").alias("line")))
         (short.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
 
-    quarantining = (numbered.writeStream.foreachBatch(quarantine)
+    quarantining = (lines.writeStream.foreachBatch(quarantine)
                     .option("checkpointLocation", checkpoint_path.rstrip("/") + "/quarantine")
                     .start())
     return counting, quarantining

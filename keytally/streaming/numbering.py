@@ -1,10 +1,10 @@
 """Line numbers for streamed files.
 
-The per-split index is computed inside the streaming plan, directly over the
-file source, where lines still arrive in file order. Inside ``foreachBatch``
-the micro-batch is a static DataFrame, so the few files large enough to be
-split get their earlier splits' line counts from a small aggregate over the
-batch, as the batch reader does.
+Inside ``foreachBatch`` the micro-batch is a static DataFrame whose partitions
+still hold the lines of each file split in file order, without gaps. So a
+line's place in its partition, less that of the first line of its split, is its
+place in the split. One aggregate over the batch gives the first place and the
+number of lines of every split; only the rows that need a number meet it.
 """
 
 from __future__ import annotations
@@ -12,25 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.sources.text import _index_in_split
 
+def placed(batch: DataFrame) -> DataFrame:
+    """Add ``_place``, which grows by one from line to line; before any filter or shuffle of the batch."""
+    return batch.withColumn("_place", F.monotonically_increasing_id())
 
-def number_batch_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_idx``, the 0-based index of each line within its file split."""
-    index = _index_in_split.asNondeterministic()
-    return lines.withColumn("_idx", index(F.col("_uri"), F.col("_start")))
 
-
-def finish_numbering(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``file_path, line_no, value`` and ``keep`` of a micro-batch carrying ``_uri, _start, _idx``."""
-    splits = batch.groupBy("_uri", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_uri").orderBy("_start").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (splits.select("_uri", "_start",
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-               .where(F.col("_start") > 0))
-    # One row per later split of a file in this batch: bounded by the batch's
-    # bytes divided by the split size.
-    joined = batch.join(F.broadcast(offsets), ["_uri", "_start"], "left")
-    line_no = F.col("_idx") + 1 + F.coalesce(F.col("_offset"), F.lit(0))
-    return joined.select("file_path", line_no.alias("line_no"), "value", *keep)
+def numbered(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to some ``rows`` of ``lines``, which hold all ``_uri, _start, _place`` of a micro-batch."""
+    splits = lines.groupBy("_uri", "_start").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_uri").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_uri", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                               - F.col("_first") + 1).alias("_offset"))
+    return rows.join(offsets, ["_uri", "_start"]).withColumn("line_no", F.col("_place") + F.col("_offset"))
