@@ -100,6 +100,27 @@ def test_feed_stream_quarantines_each_short_line_once(spark, tmp_path):
     assert got == expected == [("feed/p1.csv", 2, 1, ""), ("feed/p1.csv", 3, 3, "1,2,3")]
 
 
+def test_quarantined_lines_are_numbered_across_splits(spark, tmp_path):
+    watched, quarantine = str(tmp_path / "watched"), str(tmp_path / "quarantine")
+    lines = [b"short" if i % 7 == 3 else P + b"a,%d" % i for i in range(200)]
+    for name in ("a.csv", "b.csv"):
+        _land(watched, name, b"\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        queries = start_feed_quarantine(spark, watched, str(tmp_path / "snaps"), quarantine, str(tmp_path / "ckpt"))
+        try:
+            for q in queries:
+                q.processAllAvailable()
+        finally:
+            for q in queries:
+                q.stop()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = [(r["file_path"], r["line_no"]) for r in read_quarantine(spark, quarantine).collect()]
+    assert got == [(name, i + 1) for name in ("a.csv", "b.csv") for i in range(3, 200, 7)]
+
+
 def test_merged_results_stream_and_malformed_line(spark, tmp_path):
     from pyspark.errors import StreamingQueryException
 
