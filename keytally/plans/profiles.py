@@ -6,8 +6,9 @@ collisions, each computed with the count job's reading and validation rules.
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -73,7 +74,8 @@ def collisions(spark: SparkSession, input_path: str) -> DataFrame:
 @F.arrow_udf(StringType())
 def _compatible(keys: pa.Array) -> pa.Array:
     """The Unicode compatibility form (NFKC) of each text; nulls stay."""
-    return pc.utf8_normalize(keys, form="NFKC")
+    # Arrow's own function leaves accents apart from their letters.
+    return pa.array([key if key is None else normalize("NFKC", key) for key in keys.to_pylist()], pa.string())
 
 
 def split_keys(spark: SparkSession, input_path: str) -> DataFrame:
