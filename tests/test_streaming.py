@@ -9,6 +9,7 @@ import pytest
 from keytally.plans.counts import count_field_pairs
 from keytally.plans.days import count_field_pairs_by_day
 from keytally.plans.lines import short_records
+from keytally.session import LISTING_TASKS, few_listing_tasks
 from keytally.streaming import (
     read_counts,
     read_day_counts,
@@ -194,3 +195,21 @@ def test_days_close_once_and_late_lines_are_set_aside(spark, tmp_path):
     aside = read_lines_aside(spark, table).orderBy("file_path", "line_no").collect()
     assert [(row["file_path"], row["line_no"], row["event_day"] is None) for row in aside] == [
         ("a.csv", 3, True), ("c.csv", 1, False), ("d.csv", 1, False)]
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, tmp_path):
+    for i in range(200):
+        write_file(tmp_path / f"in/{i}.csv", P + b"a,b\n")
+    before = spark.conf.get(LISTING_TASKS)
+    with few_listing_tasks(spark):
+        query = start_field_pair_counts(spark, *(str(tmp_path / name) for name in ("in", "table", "checkpoint")))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert [tuple(row) for row in read_counts(spark, str(tmp_path / "table")).collect()] == [("a*b", 200)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 200
