@@ -24,6 +24,8 @@ from keytally.llm.tokens import WORD_VOCABULARY, tokenizer_json, word_encoder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+#: Rows whose texts or ids a task copies between Arrow and Python at once.
+ROWS = 500
 
 Piece = tuple[int, int, int]
 """A part of a document: its number in the group, its first token, its length."""
@@ -131,13 +133,13 @@ def pack(docs: DataFrame, tokenizer: str, *, capacity: int = SEQUENCE_TOKENS,
                 sequence_id += 1
             ids.clear()
             names.clear()
-            for at in range(0, len(rows), 5000):
+            for at in range(0, len(rows), ROWS):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in
-                     zip(zip(*rows[at:at + 5000], strict=True), arrow, strict=True)], schema=arrow)
+                     zip(zip(*rows[at:at + ROWS], strict=True), arrow, strict=True)], schema=arrow)
 
         held = 0
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             arrow = pa.schema([batch.schema.field(0), *counts[:2], ("ids", pa.binary()), *counts[2:]])
             for name, own in zip(batch.column(0).to_pylist(), encoder.encode(utf8(batch.column(1))),
                                  strict=True):

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keytally.llm import language, quality, scoring, simhash
+from keytally.llm import language, packing, quality, scoring, simhash
 from keytally.llm.attention import SCORED, WINDOW, AttentionModel
 from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
@@ -85,6 +85,20 @@ def test_packing_holds_every_id_once(docs, tokenizer):
         assert end & (end - 1) == 0 or 252 <= end <= 256
 
 
+def test_packing_copies_few_texts_at_once(spark, tokenizer, monkeypatch):
+    copied = packing.utf8
+
+    def few(column):
+        assert len(column) <= 500
+        return copied(column)
+
+    monkeypatch.setattr(packing, "utf8", few)
+    texts = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("made up words").alias("text"))
+    rows = pack(texts, tokenizer).select("doc_id", "length", "doc_tokens").collect()
+    assert {row.doc_id for row in rows} == set(range(8000))
+    assert sum(row.length for row in rows) == 8000 * rows[0].doc_tokens
+
+
 def test_pack_group_of_nothing():
     assert pack_group([]) == []
 
