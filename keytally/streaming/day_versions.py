@@ -65,15 +65,18 @@ def day_version_writer(table_path: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Streams run without adaptive execution: sums of few rows would take a task, and
+        # a file for each day, per shuffle partition. Each partition is still summed alone.
+        tasks = 2 * spark.sparkContext.defaultParallelism
         counts = keep(keyed_lines(batch, keep=("day",)).groupBy("day", "key")
-                      .agg(F.count(F.lit(1)).alias("cnt")), materialize=True)
+                      .agg(F.count(F.lit(1)).alias("cnt")).coalesce(tasks), materialize=True)
         try:
             days = sorted(r["day"] for r in counts.select("day").distinct().collect())
             if not days:
                 return
             earlier = latest_versions(spark, table_path, days, before=batch_id)
             merged = (earlier.unionByName(counts).groupBy("day", "key")
-                      .agg(F.sum("cnt").alias("cnt")))
+                      .agg(F.sum("cnt").alias("cnt")).coalesce(tasks))
             (merged.withColumn("v", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "v").parquet(table_path))

@@ -168,6 +168,24 @@ def test_changes_are_merged_into_ever_longer_runs(spark, tmp_path):
     assert len(covering_runs(spark, table)) == 4
 
 
+def test_stream_by_day_writes_few_files_for_many_shuffle_partitions(spark, tmp_path):
+    watched, table = tmp_path / "in", tmp_path / "table"
+    _land(str(watched), "dt=2026-08-01/a.csv", b"".join(P + b"k%d,b\n" % (i % 400) for i in range(800)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        query = start_day_counts(spark, str(watched), str(table), str(tmp_path / "checkpoint"))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list(table.glob("day=2026-08-01/v=*/*.parquet"))) <= 2 * spark.sparkContext.defaultParallelism
+    assert {row.key: row.cnt for row in read_day_counts(spark, str(table)).collect()} == {
+        f"k{i}*b": 2 for i in range(400)}
+
+
 def test_days_close_once_and_late_lines_are_set_aside(spark, tmp_path):
     from keytally.streaming import read_closed_days, read_lines_aside, start_closing_days
 
