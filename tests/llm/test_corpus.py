@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from keytally.llm import language, packing, quality, scoring, simhash
-from keytally.llm.attention import SCORED, WINDOW, AttentionModel
+from keytally.llm.attention import INPUTS, SCORED, WINDOW, AttentionModel, summed_by_row
 from keytally.llm.components import components
 from keytally.llm.decontamination import matches, without_benchmark
 from keytally.llm.packing import pack, pack_group
@@ -284,6 +284,34 @@ def test_attention_equals_a_plain_loop():
     assert np.allclose(model.log10(ids, texts, following), expected, atol=1e-4)
 
 
+def test_slopes_equal_differences_of_the_loss():
+    """Over several runs of ids that are computed together, with texts that end within windows."""
+    pick = np.random.default_rng(5)
+    model = AttentionModel.untrained(np.arange(300, 0, -1), np.arange(300) % 2 == 0, 0)
+    texts = np.repeat(np.arange(40), pick.integers(1, 60, 40))
+    ids, following = np.minimum(pick.geometric(0.05, (2, len(texts))), 299)
+    within = model.within[following].sum()
+
+    def loss() -> float:
+        return -(model.log10(ids, texts, following).astype(float).sum() - within) * np.log(10) / len(ids)
+
+    for name, slope in model.gradients(ids, texts, following).items():
+        own, step = model.weights[name].copy(), 0.02 * np.sign(slope)
+        model.weights[name] = (own + step).astype(np.float32)
+        above = loss()
+        model.weights[name] = (own - step).astype(np.float32)
+        assert np.isclose(above - loss(), 2 * 0.02 * np.abs(slope).sum(), rtol=0.03), name
+        model.weights[name] = own
+
+
+def test_sums_by_row_equal_plain_ones():
+    pick = np.random.default_rng(6)
+    rows, values = np.minimum(pick.geometric(0.1, 700), 50), pick.random((701, 3))
+    values[-1], expected = 0, np.zeros((INPUTS, 3))
+    np.add.at(expected, rows, values[:-1])
+    assert np.allclose(summed_by_row(rows, values), expected)
+
+
 def test_model_learns_from_every_id_of_the_training_texts(docs, tokenizer, monkeypatch):
     encoder, given, train = WordEncoder(tokenizer), [], scoring.train
     monkeypatch.setattr(scoring, "train", lambda docs, counts, *rest: given.append(counts) or train(docs, counts, *rest))
